@@ -117,3 +117,17 @@ def select_month_extracts(spark: SparkSession, root: str) -> DataFrame:
     """Raw lines of the December 2022 to February 2023 extracts."""
     return months.select_month_extracts(tables.terminal_counts(spark, root),
                                         ["December", "January", "February"], 2022)
+
+
+def configured_table_merge(spark: SparkSession, root: str) -> DataFrame:
+    """Extract lines merged with the daily weather on their calendar day.
+
+    The merge column and the columns kept on each side come from an INI
+    configuration (``plans.merge.EXTRACT_WEATHER_CONFIG``).
+    """
+    from roamflow.plans import merge
+    config = merge.parse_merge_config(merge.EXTRACT_WEATHER_CONFIG)
+    main = merge.readings_with_day(tables.terminal_counts(spark, root))
+    secondary = merge.weather_with_day(tables.weather_daily(spark, root))
+    return merge.configured_merge(main, secondary, config.merge_column,
+                                  config.main_table_columns, config.secondary_table_columns)
