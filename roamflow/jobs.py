@@ -131,3 +131,25 @@ def configured_table_merge(spark: SparkSession, root: str) -> DataFrame:
     secondary = merge.weather_with_day(tables.weather_daily(spark, root))
     return merge.configured_merge(main, secondary, config.merge_column,
                                   config.main_table_columns, config.secondary_table_columns)
+
+
+def monthly_source_upsert(spark: SparkSession, root: str, table_path: str | None = None) -> DataFrame:
+    """Load every extract source into a per-source enriched table, then read it.
+
+    All sources are loaded in one delivery, then the first source is loaded
+    again, as a redelivery would be; the table ends equal to the enriched
+    flow tagged with each row's source.
+    ``table_path`` defaults to a fresh folder below the session's shared
+    checkpoint folder.
+    """
+    from roamflow.plans import upsert
+    from roamflow.session import scratch_path
+    path = table_path or scratch_path(spark, "source-upsert")
+    raw = tables.terminal_counts(spark, root)
+    sources = sorted(r[0] for r in raw.select("source_file").distinct().collect())
+    grid, weather = tables.grid_cells(spark, root), tables.weather_daily(spark, root)
+    for delivery in (sources, sources[:1]):
+        rows = upsert.source_tagged_flow(observations.clean_observations(raw), grid, weather,
+                                         delivery)
+        upsert.replace_sources(spark, rows, path, delivery)
+    return upsert.read_table(spark, path)

@@ -121,8 +121,12 @@ def hourly_cell_flow(readings: DataFrame, grid: DataFrame, weather: DataFrame,
     group whose first reading has no roaming terminals yields nothing.
     """
     studied = filter_cells(readings, cells)
-    sampled = filter_positive(first_per_cell_hour(studied))
-    return (enrich(sampled, grid, weather, geometry=False)
+    return enriched_samples(first_per_cell_hour(studied), grid, weather)
+
+
+def enriched_samples(samples: DataFrame, grid: DataFrame, weather: DataFrame) -> DataFrame:
+    """Hourly samples with roaming terminals, with place, parish and weather."""
+    return (enrich(filter_positive(samples), grid, weather, geometry=False)
             .withColumnRenamed("source_file", "source")
             .select(*HOURLY_COLUMNS))
 
@@ -152,6 +156,19 @@ LEFT JOIN g ON p.Grid_ID = g.grelha_id
 LEFT JOIN w ON CAST(p.Date_Time AS DATE) = w.day
 """
 
+SOURCE_TAGGED_FLOW_SQL = f"""
+WITH obs AS ({CLEAN_OBSERVATIONS_SQL}),
+  pos AS (SELECT * FROM obs WHERE Roaming_Terminals > 0),
+{_DIMENSIONS_SQL}
+SELECT p.Grid_ID, p.Date_Time, p.Roaming_Terminals, p.Remaining_Roaming_Terminals,
+       p.Enter_Roaming_Terminals, p.Top_10_Countries, g.nome AS Grid_Name, g.freguesia AS Town,
+       g.wkt AS Geo_Location, w.temp AS Temperature, w.precip AS Precipitation,
+       p.source_file AS source
+FROM pos p
+LEFT JOIN g ON p.Grid_ID = g.grelha_id
+LEFT JOIN w ON CAST(p.Date_Time AS DATE) = w.day
+"""
+
 _METRICS_SQL = """
   Roaming_Terminals / {d} AS Average_Unique_Roaming,
   Remaining_Roaming_Terminals / {d} AS Average_Remaining_Roaming,
