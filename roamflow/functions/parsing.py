@@ -62,12 +62,18 @@ def _canonical_clock(c: Column) -> Column:
     return F.when(c.rlike(CLOCK_PATTERN), F.regexp_replace(c, CLOCK_PATTERN, "$1 $2"))
 
 
-def parse_clock_time(c: Column | str) -> Column:
+def parse_clock_time(c: Column | str, fmt: str | None = None) -> Column:
     """Lenient: the clock time written in the text, as TIMESTAMP_NTZ.
 
-    Any UTC offset is dropped without conversion; an impossible date or any
-    other text gives NULL.
+    Without ``fmt`` the text must be ISO 8601 (``YYYY-MM-DD[ T]HH:MM:SS``,
+    optional fraction and offset); any UTC offset is dropped without
+    conversion.  With ``fmt`` (a Spark datetime pattern such as
+    ``dd/MM/yyyy HH:mm``) the text is read with that pattern.  An impossible
+    date or any other text gives NULL.
     """
+    if fmt is not None:
+        # Parsed and rendered in the same session zone, so the clock time is kept.
+        return F.try_to_timestamp(_col(c), F.lit(fmt)).cast("timestamp_ntz")
     return _canonical_clock(_col(c)).try_cast("timestamp_ntz")
 
 

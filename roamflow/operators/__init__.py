@@ -12,10 +12,11 @@ from roamflow.operators.joins import (
     with_weather,
 )
 from roamflow.operators.sampling import first_per_cell_hour, first_per_group, hour_keys
+from roamflow.operators.union import union_all
 
 __all__ = [
     "BROADCAST_LIMIT_BYTES", "broadcast_if_small", "filter_cells", "filter_hours",
     "filter_positive", "first_per_cell_hour", "first_per_group", "holiday_years",
     "hour_keys", "measured_size", "prepare_grid", "prepare_weather",
-    "with_calendar_flags", "with_grid", "with_weather",
+    "union_all", "with_calendar_flags", "with_grid", "with_weather",
 ]

@@ -87,3 +87,17 @@ def test_distinct_token_count_escapes_the_separator(spark):
 def test_is_weekend(spark):
     days = [dt.date(2022, 6, 4), dt.date(2022, 6, 5), dt.date(2022, 6, 6), None]
     assert _values(spark, is_weekend, days, "date") == [True, True, False, None]
+
+
+def test_parse_clock_time_with_an_explicit_pattern(spark):
+    got = _values(spark, lambda c: parse_clock_time(c, "dd/MM/yyyy HH:mm"),
+                  ["01/07/2022 10:05", "2022-07-01 10:05:00", None])
+    assert got == [dt.datetime(2022, 7, 1, 10, 5), None, None]
+
+
+def test_union_all_aligns_by_name_and_keeps_duplicates(spark):
+    from roamflow.operators.union import union_all
+    a = spark.createDataFrame([(1, "x"), (1, "x")], "id long, v string")
+    b = spark.createDataFrame([("y", 2, True)], "v string, id long, extra boolean")
+    rows = sorted(tuple(r) for r in union_all([a, b]).select("id", "v", "extra").collect())
+    assert rows == [(1, "x", None), (1, "x", None), (2, "y", True)]
