@@ -14,7 +14,7 @@ from roamflow.plans import flows
 from roamflow.plans.audit import audit_headers
 from roamflow.plans.observations import clean_observations
 from roamflow.sources.tables import RAW_COLUMNS
-from roamflow.streaming import audited, hourly
+from roamflow.streaming import audited, folder, hourly
 from roamflow.streaming import flows as stream_flows
 from roamflow.streaming.runner import run_to_end, start_append
 
@@ -143,3 +143,31 @@ def test_parked_lines_land_once_their_file_passes(spark, scratch):
     run_to_end(audited.start_line_landing(_stream(spark, lines_in), folders, available_now=True), 300)
     landed = sorted(r["row_no"] for r in audited.landed_readings(spark, folders.landed).collect())
     assert landed == [1, 2, 3]
+
+
+def _write_csv(folder, name, text):
+    with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as fh:
+        fh.write(text)
+
+
+def test_folder_watch_audits_and_lands_new_files_once(spark, scratch):
+    deliveries = os.path.join(scratch, "deliveries")
+    os.makedirs(deliveries)
+    folders = audited.LoadFolders(os.path.join(scratch, "load"))
+    # Made-up delivered extracts: a passing file, a reordered one, one missing C2.
+    _write_csv(deliveries, "June2022.csv", "Grid_ID,Datetime,C2,C4,C7,D1\n"
+               "0683,2022-06-01 10:00:00,3,1,2,Spain\n12,2022-06-01 11:00:00,x,,1,\n")
+    _write_csv(deliveries, "resend.csv", "Grid_ID,Datetime,c2,C4,C7\n1,2022-06-01 10:00:00,3,1,1\n")
+    run_to_end(folder.watch_extract_folder(spark, deliveries, folders, available_now=True), 300)
+    _write_csv(deliveries, "July2022.csv", "Datetime,Grid_ID,C2,C4,C7,D1\n"
+               "2022-07-01 09:00:00,7,5,4,3,France\n")
+    run_to_end(folder.watch_extract_folder(spark, deliveries, folders, available_now=True), 300)
+
+    audit = {os.path.basename(r["file"]): r["status"] for r in spark.read.parquet(folders.audit).collect()}
+    assert audit == {"June2022.csv": "ok", "resend.csv": "missing_columns",
+                     "July2022.csv": "layout_mismatch"}
+    landed = sorted((r["source_file"], r["row_no"], r["Grid_ID"], r["Roaming_Terminals"])
+                    for r in audited.landed_readings(spark, folders.landed).collect())
+    assert landed == [("July2022", 1, 7, 5.0), ("June2022", 1, 683, 3.0), ("June2022", 2, 12, None)]
+    quarantined = [os.path.basename(r["file"]) for r in spark.read.parquet(folders.quarantine).collect()]
+    assert quarantined == ["resend.csv"]
