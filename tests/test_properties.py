@@ -93,3 +93,46 @@ def test_filters_and_columns_reach_the_scan(spark, sf001):
     assert "Datetime:string" in schema
     for unused in ("Grid_ID", "C2", "C4", "C7", "D1", "extract_day"):
         assert unused not in schema
+
+
+def _raw(spark, rows):
+    from roamflow.sources.tables import RAW_COLUMNS
+    schema = ", ".join(f"{c} {'bigint' if c == 'row_no' else 'string'}" for c in RAW_COLUMNS)
+    full = [(i + 1, src, cell, ts, None, c2, None, "1", "1", "Spain", None, None, None)
+            for i, (src, cell, ts, c2) in enumerate(rows)]
+    return spark.createDataFrame(full, schema)
+
+
+def _dims(spark):
+    grid = spark.createDataFrame([(7, "POINT(0 0)", "Baixa", "Santa Maria Maior")],
+                                 "grelha_id long, wkt string, nome string, freguesia string")
+    weather = spark.createDataFrame([("2022-06-01", "Lisboa", 20.0, 0.0)],
+                                    "datetime string, name string, temp double, precip double")
+    return grid, weather
+
+
+def test_daytime_flow_converts_to_utc_and_keeps_daytime_hours(spark):
+    grid, weather = _dims(spark)
+    # Made-up lines: an offset time that becomes 08:30 UTC (dropped), one that
+    # becomes 09:30 UTC (kept), and a bad count outside the hours (ignored).
+    raw = _raw(spark, [("June2022", "7", "2022-06-01T09:30:00+01:00", "4"),
+                       ("June2022", "7", "2022-06-01T10:30:00+01:00", "4"),
+                       ("July2022", "7", "2022-07-01 03:00:00", "junk"),
+                       ("August2022", "7", "NA", "5")])
+    rows = flows.daytime_flow(raw, grid, weather).collect()
+    assert [(r["Date_Time"].hour, r["Average_Unique_Roaming"], r["Temperature"]) for r in rows] == \
+        [(9, 1.0, 20.0)]
+
+
+def test_daytime_flow_fails_on_unreadable_time_or_missing_month(spark):
+    import pytest
+    grid, weather = _dims(spark)
+    bad_time = _raw(spark, [("June2022", "7", "01/06/2022 10:00", "4"),
+                            ("July2022", "7", "2022-07-01 10:00:00", "4"),
+                            ("August2022", "7", "2022-08-01 10:00:00", "4")])
+    with pytest.raises(Exception, match="unreadable Datetime"):
+        flows.daytime_flow(bad_time, grid, weather).collect()
+    no_august = _raw(spark, [("June2022", "7", "2022-06-01 10:00:00", "4"),
+                             ("July2022", "7", "2022-07-01 10:00:00", "4")])
+    with pytest.raises(FileNotFoundError, match="August2022"):
+        flows.daytime_flow(no_august, grid, weather)
