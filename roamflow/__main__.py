@@ -14,6 +14,7 @@ import argparse
 import inspect
 
 from roamflow import build_session, jobs
+from roamflow.plans.profile import write_with_profile
 from roamflow.sinks import writers
 
 
@@ -38,6 +39,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--format", choices=("csv", "json", "parquet"), default="csv")
     parser.add_argument("--by-source", action="store_true",
                         help="one output per source file (the result needs a 'source' column)")
+    parser.add_argument("--profile", action="store_true",
+                        help="also print the row count and each column's type and non-null count")
     args = parser.parse_args(argv)
 
     spark = build_session(app_name=f"roamflow-{args.job}")
@@ -45,13 +48,17 @@ def main(argv: list[str] | None = None) -> None:
     if args.by_source:
         if "source" not in result.columns:
             parser.error(f"{args.job} has no 'source' column")
-        writers.write_by_source(result, args.output)
-    elif args.format == "csv":
-        writers.write_csv(result, args.output)
-    elif args.format == "json":
-        writers.write_json_lines(result, args.output)
+        write = writers.write_by_source
     else:
-        writers.write_table(result, args.output)
+        write = {"csv": writers.write_csv, "json": writers.write_json_lines,
+                 "parquet": writers.write_table}[args.format]
+    if args.profile:
+        rows = write_with_profile(result, args.output, write)
+        print(f"rows: {rows[0]['rows'] if rows else 0}")
+        for row in rows:
+            print(f"{row['column']}: {row['type']}, {row['non_null']} non-null")
+    else:
+        write(result, args.output)
 
 
 if __name__ == "__main__":

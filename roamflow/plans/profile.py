@@ -22,6 +22,23 @@ def profile_columns(df: DataFrame) -> DataFrame:
     return counts.select(F.inline(entries), F.col("_rows").cast("long").alias("rows"))
 
 
+def write_with_profile(df: DataFrame, path: str, write=None) -> list:
+    """Write ``df`` (CSV with header unless ``write`` is given) and return its profile rows.
+
+    The result is persisted for the two actions, so the flow runs once; the
+    profile itself is one row per column.
+    """
+    from pyspark import StorageLevel
+
+    from roamflow.sinks.writers import write_csv
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        (write or write_csv)(kept, path)
+        return profile_columns(kept).collect()
+    finally:
+        kept.unpersist()
+
+
 def _daytime_profile_sql() -> str:
     from roamflow.plans.flows import DAYTIME_FLOW_SQL
     types = [("Grid_ID", "bigint"), ("Date_Time", "timestamp_ntz"), ("Roaming_Terminals", "double"),

@@ -38,3 +38,12 @@ def test_hourly_flow_by_source(spark, sf001, scratch):
     main(["hourly_cell_flow", sf001, out, "--by-source"])
     assert "source=July2022" in os.listdir(out)
     assert _csv(spark, out).count() == jobs.hourly_cell_flow(spark, sf001).count()
+
+
+def test_daytime_flow_with_profile(spark, sf001, scratch, capsys):
+    out = os.path.join(scratch, "daytime")
+    main(["daytime_flow", sf001, out, "--profile"])
+    printed = capsys.readouterr().out
+    rows = _csv(spark, out).count()
+    assert f"rows: {rows}" in printed
+    assert "Date_Time: timestamp_ntz" in printed
