@@ -171,3 +171,18 @@ def test_folder_watch_audits_and_lands_new_files_once(spark, scratch):
     assert landed == [("July2022", 1, 7, 5.0), ("June2022", 1, 683, 3.0), ("June2022", 2, 12, None)]
     quarantined = [os.path.basename(r["file"]) for r in spark.read.parquet(folders.quarantine).collect()]
     assert quarantined == ["resend.csv"]
+
+
+def test_hourly_snapshot_gives_the_same_current_flow(spark, scratch):
+    grid, weather, cells = _dims(spark)
+    arriving, log = os.path.join(scratch, "in"), os.path.join(scratch, "log")
+    snap = os.path.join(scratch, "snapshot-1")
+    os.makedirs(arriving)
+    for i, round_rows in enumerate(ROUNDS):
+        _deliver(spark, arriving, i, round_rows)
+        run_to_end(hourly.start_hourly_sample(_stream(spark, arriving), cells, log, f"{log}-ckpt",
+                                              available_now=True), 300)
+        if i == 1:
+            hourly.snapshot_samples(spark, log, snap)
+    with_snapshot = hourly.current_hourly_flow(spark, log, grid, weather, snapshot_path=snap)
+    assert _rows(with_snapshot) == _rows(hourly.current_hourly_flow(spark, log, grid, weather))
