@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from roamflow.operators.filters import filter_positive
 from roamflow.plans import flows
+from roamflow.sinks.writers import clustered
 
 SOURCE_COLUMN = "source"
 # Characters Spark percent-encodes in partition folder names.
@@ -60,7 +61,7 @@ def replace_sources(spark: SparkSession, rows: DataFrame, table_path: str,
     rows = rows.where(F.col(SOURCE_COLUMN).isin(wanted))
     present = {r[0] for r in rows.select(SOURCE_COLUMN).distinct().collect()}
     if present:
-        (rows.where(F.col(SOURCE_COLUMN).isin(sorted(present)))
+        (clustered(rows.where(F.col(SOURCE_COLUMN).isin(sorted(present))), SOURCE_COLUMN)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(SOURCE_COLUMN).parquet(table_path))
     emptied = [s for s in wanted if s not in present]
