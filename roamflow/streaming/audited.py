@@ -27,7 +27,7 @@ from pyspark.sql.utils import AnalysisException
 from roamflow.operators.joins import broadcast_if_small
 from roamflow.plans.audit import PASSING_STATUSES, audit_headers, source_of_file
 from roamflow.plans.observations import READING_COLUMNS, clean_observations
-from roamflow.sources.tables import RAW_COLUMNS
+from roamflow.sources.tables import RAW_COLUMNS, RAW_SCHEMA
 from roamflow.streaming.runner import start_append, start_batches, write_batch
 
 AUDIT_SCHEMA = ("file string, status string, columns array<string>, missing array<string>, "
@@ -63,7 +63,7 @@ def start_file_audit(files: DataFrame, folders: LoadFolders, available_now: bool
                      interval: str | None = None) -> StreamingQuery:
     """Audit each arriving file row (``file_name``, ``header``) and append the result."""
     return start_append(audit_headers(files), folders.audit, folders.checkpoint("audit"),
-                        name=None, available_now=available_now, interval=interval)
+                        available_now=available_now, interval=interval)
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -105,8 +105,7 @@ def land_batch(spark: SparkSession, batch: DataFrame, batch_id: int, folders: Lo
 def _release_waiting(spark: SparkSession, status: DataFrame, folders: LoadFolders,
                      batch_id: int) -> None:
     """Land parked lines whose file now passes and that are not landed yet."""
-    waiting = _read_or_empty(spark, folders.waiting, ", ".join(
-        [f"{c} {'bigint' if c == 'row_no' else 'string'}" for c in RAW_COLUMNS] + ["batch bigint"]))
+    waiting = _read_or_empty(spark, folders.waiting, f"{RAW_SCHEMA}, batch bigint")
     ready = (waiting.where(F.col("batch") < batch_id).drop("batch")
              .join(status.where(F.col("_passes")), F.col("source_file") == F.col("_source"),
                    "left_semi"))

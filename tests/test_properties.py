@@ -96,11 +96,10 @@ def test_filters_and_columns_reach_the_scan(spark, sf001):
 
 
 def _raw(spark, rows):
-    from roamflow.sources.tables import RAW_COLUMNS
-    schema = ", ".join(f"{c} {'bigint' if c == 'row_no' else 'string'}" for c in RAW_COLUMNS)
+    from roamflow.sources.tables import RAW_SCHEMA
     full = [(i + 1, src, cell, ts, None, c2, None, "1", "1", "Spain", None, None, None)
             for i, (src, cell, ts, c2) in enumerate(rows)]
-    return spark.createDataFrame(full, schema)
+    return spark.createDataFrame(full, RAW_SCHEMA)
 
 
 def _dims(spark):

@@ -13,12 +13,11 @@ from collections import Counter
 from roamflow.plans import flows
 from roamflow.plans.audit import audit_headers
 from roamflow.plans.observations import clean_observations
-from roamflow.sources.tables import RAW_COLUMNS
+from roamflow.sources.tables import RAW_SCHEMA
 from roamflow.streaming import audited, folder, hourly
 from roamflow.streaming import flows as stream_flows
 from roamflow.streaming.runner import run_to_end, start_append
 
-RAW_SCHEMA = ", ".join(f"{c} {'bigint' if c == 'row_no' else 'string'}" for c in RAW_COLUMNS)
 
 
 def _line(row_no, source, cell, ts, c2, d1="Spain;Italy"):
