@@ -65,6 +65,17 @@ def split_quarantine(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, bad
 
 
+def write_quarantine(raw: DataFrame, quarantine_path: str) -> DataFrame:
+    """Write the lines with unreadable values to ``quarantine_path``; return the others.
+
+    The returned lines are unchanged, so strict loads can run on them.
+    """
+    from roamflow.sinks.writers import write_table
+    good, bad = split_quarantine(raw)
+    write_table(bad, quarantine_path)
+    return good
+
+
 # Reference SQL (DuckDB dialect, tables as views under their names) stating
 # the typed readings independently of the DataFrame code above.
 CLEAN_OBSERVATIONS_SQL = r"""

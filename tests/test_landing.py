@@ -74,3 +74,31 @@ def test_headers_are_read_from_the_files_and_audited(spark, scratch):
     assert audit["semi.csv"]["missing"] == ["Grid_ID", "Datetime", "C2", "C4", "C7", "D1"]
     assert audit["empty.csv"]["status"] == "unreadable"
     assert audit["empty.csv"]["error"]
+
+
+def test_audited_load_writes_audit_quarantine_and_readings(spark, scratch):
+    from roamflow.plans.audit import run_audited_load
+    folder = _files(scratch)
+    _write(folder, "resend.csv", "Grid_ID,Datetime,c2,C4,C7\n1,2022-06-01 10:00:00,3,1,1\n")
+    out = os.path.join(scratch, "load")
+    readings = run_audited_load(spark, f"{folder}/*.csv", out, encoding="UTF-8")
+    assert sorted((r["source_file"], r["row_no"]) for r in readings.collect()) == \
+        [("July2022", 1), ("July2022", 2), ("July2022", 3), ("June2022", 1), ("June2022", 2)]
+    quarantined = sorted(os.path.basename(r["file"]) for r in spark.read.parquet(f"{out}/quarantine").collect())
+    assert quarantined == ["empty.csv", "resend.csv"]
+    assert spark.read.parquet(f"{out}/audit").count() == 4
+
+
+def test_quarantine_sets_aside_unreadable_lines(spark, scratch):
+    from roamflow.plans.observations import write_quarantine
+    from roamflow.sources.tables import RAW_SCHEMA
+    # Made-up lines: one clean, one with a junk count, one with a missing token.
+    raw = spark.createDataFrame(
+        [(1, "June2022", "7", "2022-06-01 10:00:00", None, "3", None, "1", "1", "Spain", None, None, None),
+         (2, "June2022", "7", "2022-06-01 10:00:00", None, "abc", None, "1", "1", "Spain", None, None, None),
+         (3, "June2022", "NA", "2022-06-01 10:00:00", None, "n/a", None, "1", "1", None, None, None, None)],
+        RAW_SCHEMA)
+    path = os.path.join(scratch, "quarantine")
+    good = write_quarantine(raw, path)
+    assert sorted(r["row_no"] for r in good.collect()) == [1, 3]
+    assert [(r["row_no"], r["bad_columns"]) for r in spark.read.parquet(path).collect()] == [(2, ["C2"])]
