@@ -18,6 +18,11 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Streaming state (the hourly sample keeps one row per group) lives in
+    # RocksDB on local disk instead of the executor heap, so it can grow
+    # past memory; checkpoints still go to the shared folder.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
