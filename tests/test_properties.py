@@ -135,3 +135,13 @@ def test_daytime_flow_fails_on_unreadable_time_or_missing_month(spark):
                              ("July2022", "7", "2022-07-01 10:00:00", "4")])
     with pytest.raises(FileNotFoundError, match="August2022"):
         flows.daytime_flow(no_august, grid, weather)
+
+
+def test_jobs_as_sql_views(spark, sf001):
+    from roamflow.plans.views import register_views
+    names = register_views(spark, sf001, ["enriched_flow", "build_calendar"])
+    assert "terminal_counts" in names and "enriched_flow" in names
+    by_town = spark.sql("SELECT Town, count(*) AS n FROM enriched_flow GROUP BY Town")
+    assert sum(r["n"] for r in by_town.collect()) == jobs.enriched_flow(spark, sf001).count()
+    weekend = spark.sql("SELECT count(*) FROM build_calendar WHERE is_weekend").first()[0]
+    assert weekend == 112
