@@ -5,7 +5,7 @@
 
 The result is written as CSV with a header (default), JSON Lines with text
 values, or Parquet.  ``--by-source`` writes one output per source file and
-replaces only the sources present in the result.
+replaces only the input's sources, clearing those that now yield no rows.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ import inspect
 from roamflow import build_session, jobs
 from roamflow.plans.profile import write_with_profile
 from roamflow.sinks import writers
+from roamflow.sources import tables
 
 
 def available_jobs() -> dict:
@@ -48,7 +49,13 @@ def main(argv: list[str] | None = None) -> None:
     if args.by_source:
         if "source" not in result.columns:
             parser.error(f"{args.job} has no 'source' column")
-        write = writers.write_by_source
+        # Every source of the input is replaced, so a source that now yields
+        # no rows has its old output cleared.
+        loaded = [r[0] for r in tables.read_table(spark, args.tables, "terminal_counts")
+                  .select("source_file").distinct().collect()]
+
+        def write(df, path):
+            writers.write_by_source(df, path, sources=loaded)
     else:
         write = {"csv": writers.write_csv, "json": writers.write_json_lines,
                  "parquet": writers.write_table}[args.format]
