@@ -80,7 +80,8 @@ def anchor_hits(documents: DataFrame, block: int, tasks: int) -> DataFrame:
 def repeated_runs(documents: DataFrame, hits: DataFrame, window: int, block: int, tasks: int) -> DataFrame:
     """``doc_id, starts, ends``: maximal runs of words that documents with smaller ids hold."""
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_chunks(batches, "text"):
+        hit_only = (batch.filter(batch.column("hits").is_valid()) for batch in batches)
+        for batch in text_chunks(hit_only, "text"):
             words = Words.read(batch.column("text"))
             hashes = words.hashes()
             starts, owner = window_starts(words.bounds, window)
@@ -115,7 +116,8 @@ def repeated_runs(documents: DataFrame, hits: DataFrame, window: int, block: int
         last = np.append(new[1:], True)
         return pa.table({"doc_id": docs[new], "start": places[new].astype(np.int64), "end": places[last].astype(np.int64) + window})
 
-    near = documents.join(hits, "doc_id").select("doc_id", "text", "hits")
+    # The same left join as the one that ends the job, so that Spark shuffles the texts once.
+    near = documents.join(hits, "doc_id", "left").select("doc_id", "text", "hits")
     return (near.mapInArrow(extend, "task long, hashes binary, docs binary, places binary")
             .groupBy("task").applyInArrow(compare, "task long, docs binary, places binary")
             .groupBy("task").applyInArrow(merge, "doc_id long, start long, end long")
