@@ -47,6 +47,8 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session(app_name=f"roamflow-{args.job}")
     result = known[args.job](spark, args.tables)
     if args.by_source:
+        if args.format != "csv":
+            parser.error("--by-source writes CSV only")
         if "source" not in result.columns:
             parser.error(f"{args.job} has no 'source' column")
         # Every source of the input is replaced, so a source that now yields

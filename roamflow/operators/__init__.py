@@ -3,9 +3,6 @@
 from roamflow.operators.calendar_flags import holiday_years, with_calendar_flags
 from roamflow.operators.filters import filter_cells, filter_hours, filter_positive
 from roamflow.operators.joins import (
-    BROADCAST_LIMIT_BYTES,
-    broadcast_if_small,
-    measured_size,
     prepare_grid,
     prepare_weather,
     with_grid,
@@ -15,8 +12,8 @@ from roamflow.operators.sampling import first_per_cell_hour, first_per_group, ho
 from roamflow.operators.union import union_all
 
 __all__ = [
-    "BROADCAST_LIMIT_BYTES", "broadcast_if_small", "filter_cells", "filter_hours",
+    "filter_cells", "filter_hours",
     "filter_positive", "first_per_cell_hour", "first_per_group", "holiday_years",
-    "hour_keys", "measured_size", "prepare_grid", "prepare_weather",
+    "hour_keys", "prepare_grid", "prepare_weather",
     "union_all", "with_calendar_flags", "with_grid", "with_weather",
 ]

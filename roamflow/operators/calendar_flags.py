@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roamflow.functions.calendar import is_weekend
-from roamflow.operators.joins import broadcast_if_small
 
 
 def holiday_years(holidays: DataFrame, date_col: str = "holiday_date") -> DataFrame:
@@ -28,7 +27,7 @@ def with_calendar_flags(df: DataFrame, date_expr: Column, holidays: DataFrame,
     A NULL date gives NULL flags.  A date in a year with no holiday list
     fails the job, since its holiday flag would be unknown.
     """
-    years = broadcast_if_small(holiday_years(holidays))
+    years = holiday_years(holidays)
     with_day = df.withColumn("_flag_day", date_expr)
     joined = with_day.join(years, F.year("_flag_day") == years["_holiday_year"], "left")
     day = F.col("_flag_day")

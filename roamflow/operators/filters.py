@@ -5,13 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roamflow.operators.joins import broadcast_if_small
-
 
 def filter_positive(df: DataFrame, col: str = "Roaming_Terminals") -> DataFrame:
     """Keep readings with roaming terminals: zero, negative and NULL drop."""
-    c = F.col(col)
-    return df.where(c.isNotNull() & ~F.isnan(c) & (c > 0))
+    return df.where(F.col(col) > 0)
 
 
 def filter_hours(df: DataFrame, ts: str = "Date_Time", start: int = 9, end: int = 24) -> DataFrame:
@@ -25,8 +22,7 @@ def filter_cells(df: DataFrame, cells: DataFrame, key: str = "Grid_ID",
     """Keep readings of the listed cells (a cell listed twice counts once).
 
     A left semi join never multiplies rows, so duplicates in ``cells`` are
-    harmless; the list is still deduplicated to keep the broadcast small.
+    harmless; the list is still deduplicated to keep the joined side small.
     """
     ids = cells.select(F.col(cells_key).try_cast("long").alias("_cell")).distinct()
-    ids = broadcast_if_small(ids)
     return df.join(ids, df[key] == ids["_cell"], "left_semi")

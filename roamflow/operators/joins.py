@@ -1,9 +1,10 @@
-"""Enrichment joins and the size check that guards every broadcast.
+"""Enrichment joins.
 
 Both enrichments are left outer equi-joins: an unmatched reading keeps NULL
 attributes, NULL keys never match, and a dimension key that occurs twice
 yields two output rows.  Dimensions are deliberately *not* deduplicated;
-``plans.dimensions.dimension_key_report`` lists the keys that fan out.
+``plans.dimensions.dimension_key_report`` lists the keys that fan out.  Spark
+broadcasts a dimension or shuffles for it by its own size threshold.
 """
 
 from __future__ import annotations
@@ -14,53 +15,6 @@ from pyspark.sql import types as T
 
 from roamflow.functions.parsing import day_of_text
 
-# Largest dimension, in payload bytes, that is shipped to every executor.
-# The grid of a city is a few MB; anything past this limit is joined with a
-# shuffle instead, where adaptive execution splits skewed cells.
-BROADCAST_LIMIT_BYTES = 128 * 1024 * 1024
-
-_size_cache: dict[tuple[int, int], tuple[int, int]] = {}
-
-
-def measured_size(df: DataFrame) -> tuple[int, int]:
-    """Rows and payload bytes of ``df``, measured with one aggregate job.
-
-    Strings count their UTF-8 length, other fields 8 bytes, plus a per-row
-    overhead.  Results are remembered per plan, so building several jobs over
-    the same dimension measures it once.
-    """
-    key = (id(df.sparkSession), df.semanticHash())
-    if key in _size_cache:
-        return _size_cache[key]
-    parts = [F.lit(16)]
-    for field in df.schema.fields:
-        if isinstance(field.dataType, (T.StringType, T.BinaryType)):
-            parts.append(F.coalesce(F.octet_length(F.col(f"`{field.name}`")), F.lit(0)))
-        elif isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType)):
-            parts.append(F.coalesce(F.length(F.to_json(F.col(f"`{field.name}`"))), F.lit(0)))
-        else:
-            parts.append(F.lit(8))
-    row_bytes = parts[0]
-    for p in parts[1:]:
-        row_bytes = row_bytes + p
-    row = df.agg(F.count(F.lit(1)).alias("rows"),
-                 F.coalesce(F.sum(row_bytes.cast("long")), F.lit(0)).alias("bytes")).first()
-    result = (int(row["rows"]), int(row["bytes"]))
-    _size_cache[key] = result
-    return result
-
-
-def broadcast_if_small(df: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """``broadcast(df)`` when its measured size is within ``limit_bytes``.
-
-    Beyond the limit the plain DataFrame is returned and Spark plans a
-    shuffle join; adaptive execution still converts it to a broadcast at run
-    time if the side turns out small.
-    """
-    _, size = measured_size(df)
-    return F.broadcast(df) if size <= limit_bytes else df
-
-
 def _as_long(c: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, T.StringType):
         from roamflow.functions.parsing import parse_integer
@@ -94,18 +48,17 @@ def prepare_weather(weather: DataFrame) -> DataFrame:
 
 
 def with_grid(df: DataFrame, grid: DataFrame, key: str = "Grid_ID",
-              geometry: bool = True, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+              geometry: bool = True) -> DataFrame:
     """Left join grid attributes on ``key = grelha_id`` (fan-out kept)."""
-    side = broadcast_if_small(prepare_grid(grid, geometry), limit_bytes)
+    side = prepare_grid(grid, geometry)
     return df.join(side, df[key] == side["_grid_key"], "left").drop("_grid_key")
 
 
-def with_weather(df: DataFrame, weather: DataFrame, ts: str = "Date_Time",
-                 limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+def with_weather(df: DataFrame, weather: DataFrame, ts: str = "Date_Time") -> DataFrame:
     """Left join the day's weather on the calendar date of ``ts``.
 
     Not an as-of join: a day with no weather row gives NULLs.
     """
-    side = broadcast_if_small(prepare_weather(weather), limit_bytes)
+    side = prepare_weather(weather)
     return (df.join(side, F.to_date(df[ts]) == side["_weather_day"], "left")
             .drop("_weather_day"))

@@ -4,8 +4,7 @@ table on a column named in an INI configuration.
 The configuration has one section, ``[CSV_Config]``, with the keys
 ``main_table_path``, ``main_table_columns``, ``secondary_table_path``,
 ``secondary_table_columns``, ``merge_column`` and ``output_table_path``.
-Column lists are comma-separated; names absent from a table are skipped, so
-a configuration written for a wider extract still applies.
+Column lists are comma-separated; a name that the table lacks is an error.
 """
 
 from __future__ import annotations
@@ -18,7 +17,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roamflow.functions.parsing import day_of_text, parse_clock_time
-from roamflow.operators.joins import broadcast_if_small
 
 CONFIG_SECTION = "CSV_Config"
 
@@ -53,9 +51,12 @@ def parse_merge_config(text: str) -> MergeConfig:
 
 
 def _present(df: DataFrame, names: Sequence[str]) -> list[str]:
-    """``names`` that ``df`` has (case-insensitive), in ``df``'s spelling."""
+    """``names`` in ``df``'s spelling; upper and lower case are the same."""
     by_lower = {c.lower(): c for c in df.columns}
-    return [by_lower[n.lower()] for n in names if n.lower() in by_lower]
+    unknown = [n for n in names if n.lower() not in by_lower]
+    if unknown:
+        raise ValueError(f"the table has no column {', '.join(unknown)}")
+    return [by_lower[n.lower()] for n in names]
 
 
 def configured_merge(main: DataFrame, secondary: DataFrame, merge_column: str,
@@ -64,9 +65,7 @@ def configured_merge(main: DataFrame, secondary: DataFrame, merge_column: str,
 
     Every main row is kept; a secondary key found twice yields two rows and
     NULL keys never match.  Secondary columns whose names clash with main
-    columns get a ``secondary_`` prefix.  The secondary side is broadcast only
-    when its measured size allows; otherwise Spark shuffles both sides on the
-    key.
+    columns get a ``secondary_`` prefix.
     """
     if merge_column not in main.columns or merge_column not in secondary.columns:
         raise ValueError(f"merge column {merge_column!r} must exist in both tables")
@@ -75,11 +74,10 @@ def configured_merge(main: DataFrame, secondary: DataFrame, merge_column: str,
     keep_sec = _present(secondary, secondary_columns) or [c for c in secondary.columns
                                                           if c != merge_column]
     keep_sec = [c for c in keep_sec if c != merge_column]
-    taken = set(keep_main) | {merge_column}
+    taken = {c.lower() for c in [*keep_main, merge_column]}
     side = secondary.select(
         F.col(merge_column).alias("_merge_key"),
-        *[F.col(c).alias(c if c not in taken else f"secondary_{c}") for c in keep_sec])
-    side = broadcast_if_small(side)
+        *[F.col(c).alias(c if c.lower() not in taken else f"secondary_{c}") for c in keep_sec])
     left = main.select(merge_column, *keep_main)
     return left.join(side, left[merge_column] == side["_merge_key"], "left").drop("_merge_key")
 
@@ -100,7 +98,7 @@ def weather_with_day(weather: DataFrame) -> DataFrame:
 EXTRACT_WEATHER_CONFIG = """
 [CSV_Config]
 main_table_columns = row_no,source_file,Grid_ID,Datetime,C1,C2,C3,C4,C7,D1,extract_day,extract_month,extract_year
-secondary_table_columns = name,datetime,tempmax,tempmin,temp,feelslikemax,feelslikemin,feelslike
+secondary_table_columns = name,datetime,tempmax,tempmin,temp,feelslike
 merge_column = date
 """
 

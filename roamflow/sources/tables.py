@@ -20,29 +20,9 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-def spread(df: DataFrame, min_partitions: int | None = None, key: str | None = None) -> DataFrame:
-    """Spread ``df`` over the cluster's cores when its scan has fewer splits.
-
-    A large table already has far more splits than cores and is returned
-    unchanged, so this never adds a shuffle at scale.  A small file written as
-    one row group would otherwise be parsed by a single task.  With ``key``
-    (a unique column) rows are hash-partitioned on it, which needs no local
-    sort; without it, round-robin partitioning sorts each input partition
-    first to stay deterministic on retry.
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target, key) if key else df.repartition(target)
-
-
 def terminal_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Raw extract lines: ``row_no`` (file order), ``source_file`` and text values.
-
-    Text parsing is the heaviest per-row work of every job, so an
-    under-split scan is spread over the cores first (see :func:`spread`).
-    """
-    return spread(read_table(spark, root, "terminal_counts"), key="row_no")
+    """Raw extract lines: ``row_no`` (file order), ``source_file`` and text values."""
+    return read_table(spark, root, "terminal_counts")
 
 
 def grid_cells(spark: SparkSession, root: str) -> DataFrame:

@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
-from roamflow.operators.joins import broadcast_if_small
 from roamflow.plans.audit import PASSING_STATUSES, audit_headers, source_of_file
 from roamflow.plans.observations import READING_COLUMNS, clean_observations
 from roamflow.sources.tables import RAW_COLUMNS, RAW_SCHEMA
@@ -77,14 +76,14 @@ def source_status(spark: SparkSession, audit_path: str) -> DataFrame:
     """One row per audited source stem: ``_source`` and ``_passes``.
 
     A stem passes when one of its audit rows passes.  The table has one row
-    per delivered file, so it is broadcast behind the usual size check.
+    per delivered file.
     """
     audit = _read_or_empty(spark, audit_path, AUDIT_SCHEMA)
     status = (audit.select(source_of_file("file").alias("_source"),
                            F.col("status").isin(*PASSING_STATUSES).alias("_pass"))
               .where(F.col("_source").isNotNull())
               .groupBy("_source").agg(F.max("_pass").alias("_passes")))
-    return broadcast_if_small(status)
+    return status
 
 
 def land_batch(spark: SparkSession, batch: DataFrame, batch_id: int, folders: LoadFolders) -> None:
@@ -93,28 +92,23 @@ def land_batch(spark: SparkSession, batch: DataFrame, batch_id: int, folders: Lo
     lines = batch.select(*RAW_COLUMNS).persist()
     try:
         tagged = lines.join(status, lines["source_file"] == status["_source"], "left")
-        write_batch(clean_observations(tagged.where(F.col("_passes"))), folders.landed, batch_id)
+        passing = tagged.where(F.col("_passes")).select(*RAW_COLUMNS)
+        # Own and released lines go into one write, which a replay of the batch replaces.
+        write_batch(clean_observations(passing.union(_released(spark, status, folders, batch_id))), folders.landed, batch_id)
         write_batch(tagged.where(~F.col("_passes")).select(*RAW_COLUMNS), folders.quarantine, batch_id)
         write_batch(tagged.where(F.col("_passes").isNull()).select(*RAW_COLUMNS), folders.waiting,
                     batch_id)
-        _release_waiting(spark, status, folders, batch_id)
     finally:
         lines.unpersist()
 
 
-def _release_waiting(spark: SparkSession, status: DataFrame, folders: LoadFolders,
-                     batch_id: int) -> None:
-    """Land parked lines whose file now passes and that are not landed yet."""
+def _released(spark: SparkSession, status: DataFrame, folders: LoadFolders, batch_id: int) -> DataFrame:
+    """Parked lines whose file now passes and that no other batch has landed."""
     waiting = _read_or_empty(spark, folders.waiting, f"{RAW_SCHEMA}, batch bigint")
-    ready = (waiting.where(F.col("batch") < batch_id).drop("batch")
-             .join(status.where(F.col("_passes")), F.col("source_file") == F.col("_source"),
-                   "left_semi"))
-    if not ready.take(1):
-        return
+    ready = (waiting.where(F.col("batch") < batch_id).select(*RAW_COLUMNS)
+             .join(status.where(F.col("_passes")), F.col("source_file") == F.col("_source"), "left_semi"))
     landed = landed_rows(spark, folders.landed).where(F.col("batch") != batch_id).select("row_no")
-    released = ready.join(landed, "row_no", "left_anti")
-    (clean_observations(released).withColumn("batch", F.lit(batch_id).cast("long"))
-     .write.mode("append").partitionBy("batch").parquet(folders.landed))
+    return ready.join(landed, "row_no", "left_anti").select(*RAW_COLUMNS)
 
 
 def start_line_landing(lines: DataFrame, folders: LoadFolders, available_now: bool = False,

@@ -21,7 +21,7 @@ def test_merge_equals_a_brute_force_left_join(spark):
     sec_rows = [("a", 10.0, "s1"), ("a", 11.0, "s2"), ("b", None, "s3"), (None, 5.0, "s4")]
     main = spark.createDataFrame(main_rows, "id long, k string, name string")
     sec = spark.createDataFrame(sec_rows, "k string, temp double, name string")
-    got = configured_merge(main, sec, "k", ["id", "name"], ["temp", "name", "absent"])
+    got = configured_merge(main, sec, "k", ["id", "name"], ["temp", "name"])
     assert got.columns == ["k", "id", "name", "temp", "secondary_name"]
     want = Counter()
     for mid, mk, mname in main_rows:
@@ -35,3 +35,11 @@ def test_merge_column_must_exist_on_both_sides(spark):
     main = spark.createDataFrame([(1,)], "id long")
     with pytest.raises(ValueError):
         configured_merge(main, main, "k")
+
+
+def test_unknown_columns_fail_and_clashes_ignore_case(spark):
+    main = spark.createDataFrame([("a", 1)], "k string, Name int")
+    side = spark.createDataFrame([("a", 2)], "k string, name int")
+    with pytest.raises(ValueError, match="absent"):
+        configured_merge(main, side, "k", ["absent"])
+    assert configured_merge(main, side, "k").columns == ["k", "Name", "secondary_name"]

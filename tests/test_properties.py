@@ -72,12 +72,9 @@ def test_flows_stay_in_the_jvm_and_do_not_shuffle_readings(spark, sf001):
         plan = _plan(job(spark, sf001))
         assert "EvalPython" not in plan and "PythonUDF" not in plan, job.__name__
         assert "SortMergeJoin" not in plan, job.__name__
-        # Allowed: the holiday list's grouping (a dimension side), and spreading
-        # the single-split test file over the cores by its unique line id,
-        # which a table with enough splits does not get.
+        # Allowed: the holiday list's grouping, which is a dimension side.
         for exchange in _hash_exchanges(plan):
-            assert "holiday_date" in exchange or "hashpartitioning(row_no" in exchange, \
-                (job.__name__, exchange)
+            assert "holiday_date" in exchange, (job.__name__, exchange)
 
 
 def test_hourly_flow_shuffles_readings_once(spark, sf001):
