@@ -28,8 +28,10 @@ SHARE = 1.5
 MOST_PASSES = 2
 BLOCK_WORDS = 64
 SHARD_SLOTS = 4096
-# Documents and slots that one task places.
+# Documents that one task places.
 TASK_ROWS = 20_000
+# Slots that one task draws, and those of a single run of a source.
+TASK_SLOTS, RUN_SLOTS = 100_000, 10_000
 ROUNDS = 24
 
 
@@ -115,13 +117,14 @@ class Mixture:
     def slots(self) -> DataFrame:
         """``shard, slot, source_no, pass, block``: the block that each slot of the mixture takes."""
         before = Window.orderBy("source_no").rowsBetween(Window.unboundedPreceding, -1)
+        tasks = max(1, -(-(self.sources.agg(F.sum("slots")).first()[0] or 0) // TASK_SLOTS))
         runs = (self.sources.where("slots > 0")
                 .select("source_no", "blocks", "slots", F.coalesce(F.sum("slots").over(before), F.lit(0)).alias("first"),
                         F.sum("slots").over(Window.partitionBy()).alias("all_slots"))
-                .withColumn("run", F.explode(F.sequence(F.lit(0), F.floor((F.col("slots") - 1) / TASK_ROWS))))
-                .repartition("source_no", "run"))
-        last = F.least((F.col("run") + 1) * TASK_ROWS, F.col("slots")) - 1
-        drawn = runs.withColumn("draw", F.explode(F.sequence(F.col("run") * TASK_ROWS, last)))
+                .withColumn("run", F.explode(F.sequence(F.lit(0), F.floor((F.col("slots") - 1) / RUN_SLOTS))))
+                .repartition(tasks, "source_no", "run"))
+        last = F.least((F.col("run") + 1) * RUN_SLOTS, F.col("slots")) - 1
+        drawn = runs.withColumn("draw", F.explode(F.sequence(F.col("run") * RUN_SLOTS, last)))
         place = permuted(F.col("first") + F.col("draw"), F.col("all_slots"), self.seed)
         turn = F.floor(F.col("draw") / F.col("blocks"))
         return drawn.select(
@@ -139,7 +142,8 @@ class Mixture:
 
     def contents(self) -> DataFrame:
         """The mixture itself: for each slot, the runs of words it takes from documents."""
-        return self.slots().join(self.document_blocks(), ["source_no", "block"])
+        # The few rows that the slots grow from look small enough to broadcast; the slots are not.
+        return self.slots().hint("merge").join(self.document_blocks(), ["source_no", "block"])
 
     def taken(self) -> DataFrame:
         """``doc_id, size, source_size, target, taken`` for every document."""
