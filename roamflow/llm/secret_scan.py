@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roamflow.llm.automata import Automaton
+from roamflow.llm.scratch import cut_lineage
 from roamflow.llm.words import text_chunks
 
 KINDS = ("assign", "access", "hex", "format")
@@ -112,7 +113,7 @@ def fit_formats(documents: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> FormatM
             yield pa.RecordBatch.from_pylist([{"kind": k, "string": s} for k, s in found], pa.schema([("kind", pa.string()), ("string", pa.string())]))
 
     strings = defaultdict(list)
-    distinct = chosen.mapInArrow(label, "kind string, string string").distinct()
+    distinct = cut_lineage(chosen.mapInArrow(label, "kind string, string string").distinct())
     for kind in (*KINDS[:3], "plain"):
         rows = distinct.where(F.col("kind") == kind).orderBy(F.xxhash64("string"), "string").limit(SAMPLE_STRINGS)
         strings[kind] = [r["string"] for r in rows.collect()]
