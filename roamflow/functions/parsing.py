@@ -72,8 +72,11 @@ def parse_clock_time(c: Column | str, fmt: str | None = None) -> Column:
     date or any other text gives NULL.
     """
     if fmt is not None:
-        # Parsed and rendered in the same session zone, so the clock time is kept.
-        return F.try_to_timestamp(_col(c), F.lit(fmt)).cast("timestamp_ntz")
+        # The first parse only tells whether the text is readable: it would move clock times
+        # that the session zone skips.
+        text, pattern = F.trim(_col(c)), F.lit(fmt)
+        time = F.when(F.try_to_timestamp(text, pattern).isNotNull(), F.to_timestamp_ntz(text, pattern))
+        return F.when(F.year(time).between(0, 9999), time)
     return _canonical_clock(_col(c)).try_cast("timestamp_ntz")
 
 
@@ -104,11 +107,11 @@ def _strict(c: Column, parsed: Column, label: str, dtype: str) -> Column:
     return F.coalesce(parsed, fallback)
 
 
-def strict_utc_time(c: Column | str, label: str = "Datetime") -> Column:
+def strict_utc_time(c: Column | str, label: str = "Datetime", fmt: str | None = None) -> Column:
     """Strict: missing tokens give NULL, readable text its UTC clock time,
-    anything else fails the job."""
+    anything else fails the job.  With ``fmt`` the text is UTC in that pattern."""
     c = _col(c)
-    return _strict(c, parse_utc_time(c), label, "timestamp_ntz")
+    return _strict(c, parse_utc_time(c) if fmt is None else parse_clock_time(c, fmt), label, "timestamp_ntz")
 
 
 def strict_integer(c: Column | str, label: str) -> Column:

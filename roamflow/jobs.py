@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roamflow.plans import audit, calendar, dimensions, export, flows, observations, profile
+from roamflow.plans import audit, calendar, dimensions, export, flows, observations, parishes, profile
 from roamflow.sources import months, tables
 
 
@@ -153,3 +153,47 @@ def monthly_source_upsert(spark: SparkSession, root: str, table_path: str | None
                                          delivery)
         upsert.replace_sources(spark, rows, path, delivery)
     return upsert.read_table(spark, path)
+
+
+def parish_daily_flow(spark: SparkSession, root: str) -> DataFrame:
+    """Roaming readings per parish and day, with weather and day flags."""
+    return parishes.parish_daily_flow(_readings(spark, root), tables.grid_cells(spark, root),
+                                      tables.weather_daily(spark, root), tables.holiday_dates(spark, root))
+
+
+def parish_visitor_countries(spark: SparkSession, root: str) -> DataFrame:
+    """Number of readings that name a country, per parish."""
+    return parishes.parish_visitor_countries(_readings(spark, root), tables.grid_cells(spark, root))
+
+
+def study_cell_day_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Mean visitors of each study cell by hour, free and working days apart."""
+    return parishes.study_cell_day_profile(_readings(spark, root), tables.study_cells(spark, root),
+                                           tables.holiday_dates(spark, root))
+
+
+def quarantined_time_repair(spark: SparkSession, root: str, fmt: str = "dd/MM/yyyy HH:mm",
+                            quarantine_path: str | None = None) -> DataFrame:
+    """Readings recovered from quarantine by reading their time as ``fmt``.
+
+    What stays in quarantine goes to ``quarantine_path``, by default a fresh folder below the
+    session's shared checkpoint folder.
+    """
+    from roamflow.session import scratch_path
+    path = quarantine_path or scratch_path(spark, "quarantine")
+    return observations.repair_times(tables.terminal_counts(spark, root), fmt, path)
+
+
+def hourly_flow_by_source_csv(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
+    """Write the hourly flow as one CSV output per source, then read all of them back.
+
+    ``out_path`` defaults to a fresh folder below the session's shared checkpoint folder.
+    """
+    from roamflow.session import scratch_path
+    from roamflow.sinks.writers import write_by_source
+    from roamflow.sources.files import read_result
+    path = out_path or scratch_path(spark, "hourly-flow")
+    sources = [r[0] for r in tables.terminal_counts(spark, root).select("source_file").distinct().collect()]
+    flow = hourly_cell_flow(spark, root)
+    write_by_source(flow, path, sources)
+    return read_result(spark, path, flow.schema)

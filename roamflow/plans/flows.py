@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roamflow.functions.metrics import band_rate, distinct_token_count
@@ -107,6 +107,22 @@ def daytime_flow(raw: DataFrame, grid: DataFrame, weather: DataFrame,
     return with_metrics(enrich(readings, grid, weather)).select(*FLOW_COLUMNS, *METRIC_COLUMNS)
 
 
+def run_delivered_flow(spark: SparkSession, extracts: str, grid: str, weather: str, out_root: str,
+                       encoding: str = "ISO-8859-1", multi_line: bool = False) -> DataFrame:
+    """The all-hours flow from delivered CSV files alone, written as CSV to ``<out_root>/flow``.
+
+    The audit, the files set aside and the typed readings are written beside it.  Fails when no
+    extract passes the audit.  Returns the result as read back.
+    """
+    from roamflow.plans.audit import run_audited_load
+    from roamflow.sinks.writers import write_csv
+    from roamflow.sources.files import read_grid, read_result, read_weather
+    readings = run_audited_load(spark, extracts, out_root, encoding, multi_line)
+    flow = all_hours_flow(readings, read_grid(spark, grid, encoding), read_weather(spark, weather, encoding))
+    write_csv(flow, f"{out_root}/flow")
+    return read_result(spark, f"{out_root}/flow", flow.schema)
+
+
 def first_reading_per_cell_hour(readings: DataFrame) -> DataFrame:
     """The first reading in file order per file, cell and clock hour."""
     return first_per_cell_hour(readings)
@@ -250,6 +266,10 @@ LEFT JOIN g ON s.Grid_ID = g.grelha_id
 LEFT JOIN w ON CAST(s.Date_Time AS DATE) = w.day
 """
 
+HOURLY_FLOW_WITHOUT_EMPTY_TEXT_SQL = f"""
+SELECT * REPLACE (nullif(Grid_Name, '') AS Grid_Name, nullif(Town, '') AS Town) FROM ({HOURLY_CELL_FLOW_SQL}) h
+"""
+
 _FLAGS_SQL = """
   CASE WHEN Date_Time IS NULL THEN NULL
        ELSE dayofweek(CAST(Date_Time AS DATE)) IN (0, 6) END AS is_weekend,

@@ -56,10 +56,14 @@ def bad_value_lines(raw: DataFrame) -> DataFrame:
             .where(F.size("bad_columns") > 0))
 
 
+def _with_bad_columns(raw: DataFrame) -> DataFrame:
+    flags = [F.when(is_bad(name, parse(name)), F.lit(name)) for name, parse in QUARANTINE_CHECKS]
+    return raw.withColumn("bad_columns", F.array_compact(F.array(*flags)))
+
+
 def split_quarantine(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(good lines unchanged, quarantined lines with their bad columns)."""
-    flags = [F.when(is_bad(name, parse(name)), F.lit(name)) for name, parse in QUARANTINE_CHECKS]
-    tagged = raw.withColumn("bad_columns", F.array_compact(F.array(*flags)))
+    tagged = _with_bad_columns(raw)
     good = tagged.where(F.size("bad_columns") == 0).drop("bad_columns")
     bad = tagged.where(F.size("bad_columns") > 0).select("row_no", "source_file", "bad_columns")
     return good, bad
@@ -76,6 +80,21 @@ def write_quarantine(raw: DataFrame, quarantine_path: str) -> DataFrame:
     return good
 
 
+def repair_times(raw: DataFrame, fmt: str, quarantine_path: str) -> DataFrame:
+    """Typed readings of the quarantined lines whose only fault is a time written as ``fmt``.
+
+    ``fmt`` is a Spark datetime pattern, which the text must follow exactly.  The lines that stay
+    unreadable are written to ``quarantine_path`` with their bad columns.
+    """
+    from roamflow.sinks.writers import write_table
+    bad = _with_bad_columns(raw).where(F.size("bad_columns") > 0)
+    time = F.when(F.col("bad_columns") == F.array(F.lit("Datetime")), parse_clock_time("Datetime", fmt))
+    tried = bad.withColumn("_time", time)
+    write_table(tried.where("_time IS NULL").select("row_no", "source_file", "bad_columns"), quarantine_path)
+    repaired = tried.where("_time IS NOT NULL")
+    return clean_observations(repaired.withColumn("Datetime", F.col("_time").cast("string")))
+
+
 # Reference SQL (DuckDB dialect, tables as views under their names) stating
 # the typed readings independently of the DataFrame code above.
 CLEAN_OBSERVATIONS_SQL = r"""
@@ -120,3 +139,14 @@ SELECT row_no, source_file, list_filter(flags, lambda x: x IS NOT NULL) AS bad_c
 FROM flags
 WHERE len(list_filter(flags, lambda x: x IS NOT NULL)) > 0
 """
+
+# The typed readings of quarantined lines whose time is written DD/MM/YYYY HH:MM.
+DAY_FIRST_TIMES_SQL = f"""
+WITH repaired AS (
+  SELECT row_no, try_strptime(trim(Datetime), '%d/%m/%Y %H:%M') AS time
+  FROM terminal_counts JOIN ({BAD_VALUE_QUARANTINE_SQL}) bad USING (row_no)
+  WHERE bad_columns = ['Datetime']
+    AND regexp_full_match(trim(Datetime), '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}} [0-9]{{2}}:[0-9]{{2}}'))
+SELECT o.* REPLACE (time AS Date_Time) FROM ({CLEAN_OBSERVATIONS_SQL}) o JOIN repaired USING (row_no)
+WHERE time IS NOT NULL
+"""
