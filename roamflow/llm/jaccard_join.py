@@ -27,9 +27,10 @@ SIMILARITY = 0.8
 # Share of the pairs at exactly the least similarity that some band must bring together.
 TARGET_RECALL = 0.999
 MOST_HASHES = 160
-# Texts in a block of a large group, and n-grams in a task that takes several small groups.
-BLOCK_TEXTS = 512
-TASK_NGRAMS = 2_000_000
+# Most texts and n-grams in a block of a large group, on average, and n-grams in a task that takes
+# several small groups.  Comparing takes about 100 bytes per n-gram.
+BLOCK_TEXTS, BLOCK_NGRAMS = 512, 500_000
+TASK_NGRAMS = 1_000_000
 
 
 def choose_bands(similarity: float = SIMILARITY, recall: float = TARGET_RECALL, most: int = MOST_HASHES) -> tuple[int, int]:
@@ -179,7 +180,8 @@ def similar_texts(documents: DataFrame, similarity: float = SIMILARITY) -> DataF
 
 def _verify_groups(documents: DataFrame, members: DataFrame, similarity: float) -> DataFrame:
     """``doc_id, root, links`` of every verified member, one row for each task that links it."""
-    sizes = members.groupBy("group").agg(F.ceil(F.count("*") / BLOCK_TEXTS).alias("blocks"))
+    blocks = F.ceil(F.greatest(F.count("*") / BLOCK_TEXTS, F.sum("ngrams") / BLOCK_NGRAMS))
+    sizes = members.groupBy("group").agg(blocks.alias("blocks"))
     tasks = max(1, -(-(members.agg(F.sum("ngrams")).first()[0] or 0) // TASK_NGRAMS))
     placed = (members.drop("ngrams").join(sizes, "group")
               .withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks"))))
