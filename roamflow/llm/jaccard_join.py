@@ -132,12 +132,14 @@ def _verified(similarity: float):
         ids, weights = table["doc_id"].to_numpy(), table["copies"].to_numpy()
         groups, blocks = table["group"].to_numpy(), table["block"].to_numpy()
         sets = [np.frombuffer(s, dtype=np.uint64) for s in table["ngrams"].to_pylist()]
+        # One of the two blocks may be empty.
+        two_blocks = table["task"][0].as_py() != -1 and table["left"][0] != table["right"][0]
         found = []
         order = np.lexsort([ids, groups])
         for rows in np.split(order, np.flatnonzero(np.diff(groups[order])) + 1):
             linked = _links_between([sets[i] for i in rows], similarity)
-            own = blocks[rows]
-            if (own != own[0]).any():
+            if two_blocks:
+                own = blocks[rows]
                 linked &= own[:, None] != own  # links within a block are another task's
             some = np.flatnonzero(linked.any(axis=1))
             linked = linked[np.ix_(some, some)]

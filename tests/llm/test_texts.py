@@ -51,7 +51,9 @@ def nothing(spark):
     return spark.createDataFrame([], SCHEMA)
 
 
-def test_similar_texts_equal_brute_force(documents, nothing):
+@pytest.mark.parametrize("block_ngrams", [jaccard_join.BLOCK_NGRAMS, 200])
+def test_similar_texts_equal_brute_force(documents, nothing, monkeypatch, block_ngrams):
+    monkeypatch.setattr(jaccard_join, "BLOCK_NGRAMS", block_ngrams)  # few n-grams: groups fall into blocks
     words = {i: WORD.findall(text or "") for i, text, *_ in ROWS}
     sets = {i: {tuple(w[k:k + 5]) for k in range(max(1, len(w) - 4))} if w else set() for i, w in words.items()}
     links = {i: {j for j, b in sets.items() if i != j and a and b and len(a & b) / len(a | b) >= 0.8} for i, a in sets.items()}
