@@ -2,9 +2,11 @@
 
 The vectors of a label are dealt to shards of bounded size, and each shard gets a hierarchical
 navigable small-world graph.  Every vector queries the graph of every shard of its label.  The
-search beam is widened until an audit against all pairs of a sample finds the links.  A vector
-whose beam holds nothing but links may have more of them: its beam widens, and at the widest it is
-compared with the whole shard.  Found pairs are verified in double precision.  Equal vectors are
+search beam is widened until an audit against all pairs of a sample passes.  The audit counts
+vectors, not links: one passes if all its links and its nearest vectors were found, so it says
+something about vectors without links too.  If no beam passes, all are compared with the whole
+shard.  A vector whose beam holds nothing but links may have more of them: its beam widens, and at
+the widest it is compared with the whole shard and leaves the audit to others.  Found pairs are verified in double precision.  Equal vectors are
 searched once and count as often as they occur.
 """
 
@@ -23,9 +25,10 @@ from roamflow.llm.vectors import is_usable, matrix, unit
 COSINE = 0.93
 SHARD_VECTORS = 2048
 FIRST_BEAM, WIDEST_BEAM = 32, 256
-# Vectors of a task that the audit compares with the whole shard, and the share of their links
-# that the search must find.
+# Vectors of a search that the audit compares with the whole shard, and the share that must pass.
 AUDITED, AUDIT_RECALL = 128, 0.99
+# Nearest vectors that the search must find.  Within a shard the first is the vector itself.
+NEAREST = 2
 # Single precision may put a pair this far below the threshold.
 ROUNDING = 1e-4
 
@@ -40,27 +43,53 @@ def _build(table: pa.Table) -> pa.Table:
                      "layers": [[layer.tobytes() for layer in graph.layers]]})
 
 
+def _search(graph: Graph, queries: np.ndarray, beam: int, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Boolean matrix (query, node) of the pairs found, and how near the last of the nearest is.
+
+    The latter is infinite for queries that were compared with the whole shard.
+    """
+    linked = np.zeros((len(queries), len(graph.vectors)), dtype=bool)
+    reached = np.full(len(queries), np.inf, dtype=np.float32)
+    open_rows, width = np.arange(len(queries)), min(beam, len(graph.vectors))
+    while len(open_rows):
+        if width > WIDEST_BEAM or width >= len(graph.vectors):
+            linked[open_rows] = queries[open_rows] @ graph.vectors.T >= least
+            reached[open_rows] = np.inf
+            break
+        nodes, near = graph.search(queries[open_rows], width)
+        row, place = np.nonzero((near >= least) & (nodes >= 0))
+        linked[open_rows[row], nodes[row, place]] = True
+        reached[open_rows] = near[:, NEAREST - 1]
+        open_rows, width = open_rows[near[:, -1] >= least], 4 * width
+    return linked, reached
+
+
 def find_links(graph: Graph, queries: np.ndarray, cosine: float) -> np.ndarray:
     """Boolean matrix (query, node) of the pairs found, before verification."""
     least = cosine - ROUNDING
     queries = queries.astype(np.float32)
-    sample = np.linspace(0, len(queries) - 1, min(AUDITED, len(queries))).astype(int)
-    true = queries[sample] @ graph.vectors.T >= least
-    beam = FIRST_BEAM
-    while True:
-        linked = np.zeros((len(queries), len(graph.vectors)), dtype=bool)
-        open_rows, width = np.arange(len(queries)), min(beam, len(graph.vectors))
-        while len(open_rows):
-            if width > WIDEST_BEAM or width >= len(graph.vectors):
-                linked[open_rows] = queries[open_rows] @ graph.vectors.T >= least
-                break
-            nodes, near = graph.search(queries[open_rows], width)
-            row, place = np.nonzero((near >= least) & (nodes >= 0))
-            linked[open_rows[row], nodes[row, place]] = True
-            open_rows, width = open_rows[near[:, -1] >= least], 4 * width
-        if beam > WIDEST_BEAM or (linked[sample] & true).sum() >= AUDIT_RECALL * true.sum():
-            return linked
-        beam *= 2
+    linked, reached = _search(graph, queries, FIRST_BEAM, least)
+    # Members of large groups have been compared with the whole shard and need no audit.
+    searched = np.flatnonzero(reached < np.inf)
+    sample = searched[np.linspace(0, len(searched) - 1, min(AUDITED, len(searched))).astype(int)]
+    near = queries[sample] @ graph.vectors.T
+
+    def passes(found: np.ndarray, reached: np.ndarray) -> bool:
+        whole = (found | (near < least)).all(axis=1) & (reached >= np.partition(near, -NEAREST, axis=1)[:, -NEAREST] - ROUNDING)
+        return whole.sum() >= AUDIT_RECALL * len(whole)
+
+    if len(sample) and not passes(linked[sample], reached[sample]):
+        beam = 2 * FIRST_BEAM
+        while beam <= WIDEST_BEAM and not passes(*_search(graph, queries[sample], beam, least)):
+            beam *= 2
+        linked[searched] |= _search(graph, queries[searched], beam, least)[0]
+    return linked
+
+
+def _graph(row: dict, units: np.ndarray) -> Graph:
+    """The graph that ``_build`` packed."""
+    layers = [np.frombuffer(layer, dtype=np.int32).reshape(len(units), -1) for layer in row["layers"]]
+    return Graph.load(units, np.frombuffer(row["top"], dtype=np.int64), layers)
 
 
 def _query(cosine: float):
@@ -70,11 +99,12 @@ def _query(cosine: float):
         ids = [np.frombuffer(r["ids"], dtype=np.int64) for r in (rows[0], rows[-1])]
         copies = [np.frombuffer(r["copies"], dtype=np.int64) for r in (rows[0], rows[-1])]
         units = [unit(np.frombuffer(r["vectors"], dtype=np.float64).reshape(-1, r["size"])) for r in (rows[0], rows[-1])]
-        layers = [np.frombuffer(layer, dtype=np.int32).reshape(len(ids[0]), -1) for layer in rows[0]["layers"]]
-        linked = find_links(Graph.load(units[0], np.frombuffer(rows[0]["top"], dtype=np.int64), layers), units[1], cosine)
+        linked = find_links(_graph(rows[0], units[0]), units[1], cosine)
         if len(rows) == 1:
             linked |= linked.T
             np.fill_diagonal(linked, False)
+        else:
+            linked |= find_links(_graph(rows[1], units[1]), units[0], cosine).T
         some, others = np.flatnonzero(linked.any(axis=1)), np.flatnonzero(linked.any(axis=0))
         linked = linked[np.ix_(some, others)] & (units[1][some] @ units[0][others].T >= cosine)
         roots, other_roots = local_roots(linked, ids[1][some], ids[0][others])

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from roamflow.llm import embedding_dedup
 from roamflow.llm.chat import rotate_perspectives
-from roamflow.llm.embedding_dedup import similar_vectors
+from roamflow.llm.embedding_dedup import find_links, similar_vectors
+from roamflow.llm.hnsw import Graph
 from roamflow.llm.neighbours import nearest_neighbours
 
 SCHEMA = "vec_id long, embedding array<float>, label int"
@@ -46,6 +49,45 @@ def test_similar_vectors_equal_brute_force(embeddings):
     assert similar_vectors(embeddings.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("group", [0, 1000])
+def test_links_are_found_where_the_graph_misses_them(group):
+    rng = np.random.default_rng(4)
+
+    def unit(vectors):
+        return (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32)
+
+    centre, nodes, queries = rng.normal(size=32), rng.normal(size=(300, 32)), rng.normal(size=(300, 32))
+    # Without a group there is one link, of a query that no sample holds.
+    linked = slice(0, 300) if group else slice(1, 2)
+    queries[linked] = nodes[linked] + 0.02 * rng.normal(size=nodes[linked].shape)
+    nodes, queries = (unit(np.vstack([centre + 0.02 * rng.normal(size=(group, 32)), v])) for v in (nodes, queries))
+    # A damaged graph: no way leads out of the group, or from the last node.
+    layers = [np.where(layer >= group, -1, layer) for layer in Graph(nodes).layers]
+    damaged = Graph.load(nodes, np.array([0 if group else 299]), layers)
+    assert (find_links(damaged, queries, 0.93) == (queries @ nodes.T >= 0.93)).all()
+
+
+def test_both_graphs_of_two_shards_are_searched(monkeypatch):
+    points = POINTS[:50].astype(np.float64)
+    ids = np.arange(50)
+
+    def shard(number, chosen):
+        table = pa.table({"label": [1] * len(chosen), "size": [16] * len(chosen), "shard": [number] * len(chosen), "shards": [2] * len(chosen),
+                          "member": ids[chosen], "copies": np.ones(len(chosen), dtype=np.int64), "embedding": points[chosen].tolist()})
+        return embedding_dedup._build(table)
+
+    def blind_in_the_first(graph, queries, cosine):
+        found = find_links(graph, queries, cosine)
+        return found & (len(graph.vectors) == 30)
+
+    monkeypatch.setattr(embedding_dedup, "find_links", blind_in_the_first)
+    both = pa.concat_tables([shard(0, ids[:20]), shard(1, ids[20:])])
+    units = points / np.linalg.norm(points, axis=1, keepdims=True)
+    links = units[:20] @ units[20:].T >= 0.93
+    assert links.any()
+    assert sum(embedding_dedup._query(0.93)(both)["links"].to_pylist()) == 2 * links.sum()
+
+
 def test_neighbours_reach_the_recall(embeddings):
     points = np.vstack([POINTS, POINTS[5]]).astype(np.float64)
     ids = np.append(np.arange(700), 905)
