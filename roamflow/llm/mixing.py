@@ -145,6 +145,14 @@ class Mixture:
         # The few rows that the slots grow from look small enough to broadcast; the slots are not.
         return self.slots().hint("merge").join(self.document_blocks(), ["source_no", "block"])
 
+    def passages(self) -> DataFrame:
+        """``doc_id, pass, start, words``: the contents, with blocks that follow each other in a document joined."""
+        before = Window.partitionBy("doc_id", "pass").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+        # The words left out so far; they stay the same until the next gap.
+        left_out = F.col("start") - F.coalesce(F.sum("words").over(before), F.lit(0))
+        return (self.contents().withColumn("left_out", left_out).groupBy("doc_id", "pass", "left_out")
+                .agg(F.min("start").alias("start"), F.sum("words").alias("words")).drop("left_out"))
+
     def taken(self) -> DataFrame:
         """``doc_id, size, source_size, target, taken`` for every document."""
         taken = self.contents().groupBy("source_no", "place").agg(F.sum("words").alias("taken"))
@@ -155,17 +163,22 @@ class Mixture:
 
 
 def mix_documents(documents: DataFrame) -> DataFrame:
-    """The mixture as documents: each row holds the words that one pass takes from a document.
+    """The mixture as documents: each row is a passage that stands in a document as it is.
 
-    A document that two passes take occurs twice.  All columns of ``documents`` stay;
-    ``n_chars``, if there, is counted anew.  ``doc_id`` must be unique.
+    Where a pass leaves words of a document out, the passages before and after the gap are rows of
+    their own, so no row joins words that were apart.  A document therefore occurs once for each
+    passage and pass.  Passages start and end at blocks, not at sentences.  All columns of
+    ``documents`` stay; ``n_chars``, if there, is counted anew.  ``doc_id`` must be unique.
     """
-    runs = (Mixture(documents).contents().groupBy("doc_id", "pass")
-            .agg(F.sort_array(F.collect_list(F.struct("start", "words"))).alias("runs"), F.sum("words").alias("words")))
-    pieces = F.regexp_extract_all("text", F.lit(WORD + r"[\x20\x09-\x0D]*"), F.lit(0))
-    cut = F.array_join(F.flatten(F.transform("runs", lambda r: F.slice(pieces, (r["start"] + 1).cast("int"), r["words"].cast("int")))), "")
-    mixed = (documents.join(runs, "doc_id")
-             .withColumn("text", F.when(F.col("words") == word_count(), F.col("text")).otherwise(cut)))
+    passages = Mixture(documents).passages().groupBy("doc_id").agg(F.collect_list(F.struct("start", "words")).alias("passages"))
+
+    def cut(pieces: Column) -> Column:
+        return F.transform("passages", lambda p: F.when(p["words"] == F.size(pieces), F.col("text")).otherwise(
+            F.array_join(F.slice(pieces, (p["start"] + 1).cast("int"), p["words"].cast("int")), "")))
+
+    # The array of one makes the text be split once, not for each passage.
+    pieces = F.array(F.regexp_extract_all("text", F.lit(WORD + r"[\x20\x09-\x0D]*"), F.lit(0)))
+    mixed = documents.join(passages, "doc_id").withColumn("text", F.explode(F.flatten(F.transform(pieces, cut))))
     if "n_chars" in documents.columns:
         mixed = mixed.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
     return mixed.select(documents.columns)

@@ -149,6 +149,14 @@ def test_mixture_meets_its_targets(documents, nothing):
     assert mixed.count() > 0
 
 
+def test_mixed_texts_have_no_gaps(documents):
+    texts, words = {i: text for i, text, *_ in ROWS}, defaultdict(int)
+    for r in mix_documents(documents).collect():
+        assert r["text"] in texts[r["doc_id"]] and r["n_chars"] == len(r["text"])
+        words[r["doc_id"]] += len(WORD.findall(r["text"]))
+    assert words == {r["doc_id"]: r["taken"] for r in Mixture(documents).taken().collect() if r["taken"]}
+
+
 def test_secrets_and_their_formats(spark, nothing):
     rng = random.Random(2)
 
