@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from roamflow.plans.audit import audit_headers
 from roamflow.plans.landing import land_extracts
-from roamflow.sources.extracts import read_extracts
+from roamflow.sources.extracts import lines_as_json, read_extracts
 from roamflow.sources.headers import read_headers
 
 
@@ -51,6 +52,16 @@ def test_read_extracts_binds_columns_by_name_and_keeps_file_order(spark, scratch
     assert rows[("July2022", 3)]["D1"] is None
 
 
+def test_files_without_a_readable_header_are_named(spark, scratch):
+    folder = _files(scratch)
+    # A made-up header in Latin-1, which is no valid UTF-8.
+    with open(os.path.join(folder, "May2022.csv"), "wb") as fh:
+        fh.write("Grid_ID,Região\n1,2\n".encode("latin-1"))
+    for read in (read_extracts, lines_as_json):
+        with pytest.raises(ValueError, match="May2022.csv"):
+            read(spark, f"{folder}/*.csv")
+
+
 def test_land_extracts_writes_partitioned_parquet(spark, scratch):
     folder = _files(scratch)
     out = os.path.join(scratch, "landed")
