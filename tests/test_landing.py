@@ -62,6 +62,13 @@ def test_files_without_a_readable_header_are_named(spark, scratch):
             read(spark, f"{folder}/*.csv")
 
 
+def test_extracts_are_scanned_once(spark, scratch):
+    folder = _files(scratch)
+    lines = read_extracts(spark, f"{folder}/*.csv")
+    # Line numbers and lines come from one scan, whatever happens to the files or splits later.
+    assert "FileScan csv" not in lines._jdf.queryExecution().executedPlan().toString()
+
+
 def test_land_extracts_writes_partitioned_parquet(spark, scratch):
     folder = _files(scratch)
     out = os.path.join(scratch, "landed")
