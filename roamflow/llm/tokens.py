@@ -7,19 +7,25 @@ hash of its bytes, and looked up for all texts of a chunk together.
 
 from __future__ import annotations
 
+import re
 import unicodedata
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from tokenizers import Tokenizer
 
-from roamflow.llm.words import Words
+from roamflow.llm.words import Words, text_bytes
 
 _PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 # White space for Python and its patterns, but not for the vocabulary's.
 _SEPARATORS = frozenset("\x1c\x1d\x1e\x1f")
+# The same for vocabularies that keep a space with the word behind it.
+_SPACED_PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+# White space other than the bytes that split words.
+_OTHER_SPACES = r"[\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 # Words after which the cache starts afresh.  An entry takes about 40 bytes.
 CACHE_WORDS = 4_000_000
 
@@ -35,7 +41,10 @@ def byte_letters() -> dict[int, str]:
 
 
 class WordTokenizer:
-    """Encodes texts with one vocabulary file and remembers the words it has met."""
+    """Encodes texts with one vocabulary file and remembers the words it has met.
+
+    The file is one that drops white space and lower-cases words.
+    """
 
     def __init__(self, path: str | Path):
         self.tokenizer = Tokenizer.from_file(str(path))
@@ -44,6 +53,10 @@ class WordTokenizer:
         self.letters = byte_letters()
         self.forget()
 
+    def split(self, texts: pa.Array) -> Words:
+        """The parts of the texts that are encoded on their own."""
+        return Words.read(texts)
+
     def forget(self) -> None:
         """Empty the cache: sorted hashes, and where each word's ids lie in the pool."""
         self.hashes = np.zeros(0, dtype=np.uint64)
@@ -79,7 +92,7 @@ class WordTokenizer:
 
     def encode(self, texts: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, each followed by ``end``, and the bounds of each text's ids."""
-        words = Words.read(texts)
+        words = self.split(texts)
         hashes, first, which = np.unique(words.hashes(), return_index=True, return_inverse=True)
         new = np.ones(len(hashes), dtype=bool)
         if len(self.hashes):
@@ -97,3 +110,43 @@ class WordTokenizer:
         ids = np.append(self.pool, np.uint32(end))[np.repeat(starts - stops + counts, counts) + np.arange(stops[-1] if len(stops) else 0)]
         bounds = np.concatenate([[0], stops[words.bounds[1:] + np.arange(len(texts))]])
         return ids.astype("<u4", copy=False), bounds
+
+
+class SpacedTokenizer(WordTokenizer):
+    """The same for a byte-level vocabulary file that keeps white space and case.
+
+    Such a file joins a space to the word behind it.  A part is therefore a word with all white
+    space before it, and the white space at the end of a text is a part of its own.
+    """
+
+    def __init__(self, path: str | Path):
+        super().__init__(path)
+        self.unsplittable = "|".join([_OTHER_SPACES, *map(re.escape, self.special)])
+
+    def split(self, texts: pa.Array) -> Words:
+        words = Words.read(texts)
+        offsets = text_bytes(texts)[1]
+        ends = np.insert(words.ends, words.bounds[1:], offsets[1:])
+        starts = np.concatenate([[0], ends[:-1]]).astype(np.int64)[:len(ends)]
+        return Words(words.data, starts, ends, words.bounds + np.arange(len(texts) + 1))
+
+    def word(self, word: str) -> list[int]:
+        # All Unicode versions agree on which of these characters are letters.
+        if not word or max(word) < "\u0220":
+            return [token.id for piece in _SPACED_PIECES.findall(word)
+                    for token in self.model.tokenize(piece.encode().decode("latin-1").translate(self.letters))]
+        return self.tokenizer.encode(word, add_special_tokens=False).ids
+
+    def encode(self, texts: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
+        """As above; texts with other white space or a special token are encoded whole."""
+        texts = pc.fill_null(texts.cast(pa.large_string()), "")
+        whole = np.flatnonzero(pc.match_substring_regex(texts, self.unsplittable).to_numpy(zero_copy_only=False))
+        if not len(whole):
+            return super().encode(texts, end)
+        split = pc.if_else(pa.array(np.isin(np.arange(len(texts)), whole)), "", texts)
+        ids, bounds = super().encode(split, end)
+        own = [np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4") for text in texts.take(pa.array(whole)).to_pylist()]
+        counts = np.diff(bounds)
+        counts[whole] += [len(x) for x in own]
+        at = np.repeat(bounds[whole], [len(x) for x in own])
+        return np.insert(ids, at, np.concatenate(own)), np.concatenate([[0], np.cumsum(counts)])
