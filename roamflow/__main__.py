@@ -2,10 +2,15 @@
 
     spark-submit --py-files roamflow.zip roamflow/__main__.py all_hours_flow s3://bucket/tables s3://bucket/out/all_hours
     python -m roamflow hourly_cell_flow /data/tables /data/out/hourly --by-source
+    python -m roamflow delivered_files /data/delivery /data/out/delivery --encoding UTF-8
 
 The result is written as CSV with a header (default), JSON Lines with text
 values, or Parquet.  ``--by-source`` writes one output per source file and
 replaces only the input's sources, clearing those that now yield no rows.
+
+``delivered_files`` starts from CSV files instead of tables: ``extracts/*.csv``,
+``grid.csv`` and ``weather.csv`` in the input folder.  It writes the header audit,
+the files set aside, the typed readings and the all-hours flow below the output.
 """
 
 from __future__ import annotations
@@ -14,9 +19,14 @@ import argparse
 import inspect
 
 from roamflow import build_session, jobs
+from roamflow.plans import flows
 from roamflow.plans.profile import write_with_profile
 from roamflow.sinks import writers
 from roamflow.sources import tables
+from roamflow.sources.files import DELIVERY_ENCODING
+
+
+DELIVERED_FILES = "delivered_files"
 
 
 def available_jobs() -> dict:
@@ -34,17 +44,23 @@ def available_jobs() -> dict:
 def main(argv: list[str] | None = None) -> None:
     known = available_jobs()
     parser = argparse.ArgumentParser(prog="roamflow", description=__doc__.split("\n\n")[0])
-    parser.add_argument("job", choices=sorted(known))
-    parser.add_argument("tables", help="folder holding <table>.parquet")
+    parser.add_argument("job", choices=sorted([*known, DELIVERED_FILES]))
+    parser.add_argument("tables", help="folder holding <table>.parquet, or the delivered CSV files")
     parser.add_argument("output", help="output folder")
     parser.add_argument("--format", choices=("csv", "json", "parquet"), default="csv")
     parser.add_argument("--by-source", action="store_true",
                         help="one output per source file (the result needs a 'source' column)")
     parser.add_argument("--profile", action="store_true",
                         help="also print the row count and each column's type and non-null count")
+    parser.add_argument("--encoding", default=DELIVERY_ENCODING, help="of delivered CSV files")
+    parser.add_argument("--multi-line", action="store_true", help="delivered values may hold line breaks")
     args = parser.parse_args(argv)
 
     spark = build_session(app_name=f"roamflow-{args.job}")
+    if args.job == DELIVERED_FILES:
+        flows.run_delivered_flow(spark, f"{args.tables}/extracts/*.csv", f"{args.tables}/grid.csv", f"{args.tables}/weather.csv",
+                                 args.output, args.encoding, args.multi_line)
+        return
     result = known[args.job](spark, args.tables)
     if args.by_source:
         if args.format != "csv":

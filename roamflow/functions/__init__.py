@@ -1,6 +1,6 @@
 """Column -> Column helpers used by the jobs."""
 
-from roamflow.functions.calendar import is_weekend, iso_date_text
+from roamflow.functions.calendar import date_text, is_weekend
 from roamflow.functions.metrics import band_divisor, band_rate, distinct_token_count
 from roamflow.functions.parsing import (
     MISSING_TOKENS,
@@ -20,7 +20,7 @@ from roamflow.functions.parsing import (
 __all__ = [
     "MISSING_TOKENS", "band_divisor", "band_rate", "day_of_text",
     "distinct_token_count", "is_bad", "is_missing", "is_weekend",
-    "iso_date_text", "null_missing_tokens", "parse_clock_time",
+    "date_text", "null_missing_tokens", "parse_clock_time",
     "parse_decimal", "parse_integer", "parse_utc_time", "strict_decimal",
     "strict_integer", "strict_utc_time",
 ]

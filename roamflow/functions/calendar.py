@@ -13,6 +13,6 @@ def is_weekend(d: Column | str) -> Column:
     return F.dayofweek(d).isin(1, 7)
 
 
-def iso_date_text(d: Column | str) -> Column:
-    d = F.col(d) if isinstance(d, str) else d
-    return F.date_format(d, "yyyy-MM-dd")
+def date_text(d: Column | str, pattern: str = "yyyy-MM-dd") -> Column:
+    """A date written by ``pattern``; NULL for a NULL date."""
+    return F.date_format(d, pattern)

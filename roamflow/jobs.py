@@ -152,7 +152,7 @@ def monthly_source_upsert(spark: SparkSession, root: str, table_path: str | None
         rows = upsert.source_tagged_flow(observations.clean_observations(raw), grid, weather,
                                          delivery)
         upsert.replace_sources(spark, rows, path, delivery)
-    return upsert.read_table(spark, path)
+    return upsert.read_table(spark, path, rows.schema)
 
 
 def parish_daily_flow(spark: SparkSession, root: str) -> DataFrame:

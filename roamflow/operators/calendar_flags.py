@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roamflow.functions.calendar import is_weekend
+from roamflow.functions.calendar import date_text, is_weekend
 
 
 def holiday_years(holidays: DataFrame, date_col: str = "holiday_date") -> DataFrame:
@@ -34,7 +34,7 @@ def with_calendar_flags(df: DataFrame, date_expr: Column, holidays: DataFrame,
     holiday = (F.when(day.isNull(), F.lit(None).cast("boolean"))
                .when(F.col("_holiday_year").isNull(),
                      F.raise_error(F.concat(F.lit("no public-holiday list for year "),
-                                            F.year(day).cast("string"))).cast("boolean"))
+                                            date_text(day, "yyyy"))).cast("boolean"))
                .otherwise(F.array_contains(F.col("_holiday_dates"), day)))
     return (joined.withColumn(weekend_col, is_weekend(day))
             .withColumn(holiday_col, holiday)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -11,10 +11,9 @@ def filter_positive(df: DataFrame, col: str = "Roaming_Terminals") -> DataFrame:
     return df.where(F.col(col) > 0)
 
 
-def filter_hours(df: DataFrame, ts: str = "Date_Time", start: int = 9, end: int = 24) -> DataFrame:
-    """Keep ``start <= hour < end``; NULL times drop out."""
-    h = F.hour(F.col(ts))
-    return df.where((h >= start) & (h < end))
+def within_hours(ts: str = "Date_Time", start: int = 9, end: int = 24) -> Column:
+    """Whether ``start <= hour < end``; false for a NULL time."""
+    return F.coalesce((F.hour(ts) >= start) & (F.hour(ts) < end), F.lit(False))
 
 
 def filter_cells(df: DataFrame, cells: DataFrame, key: str = "Grid_ID",

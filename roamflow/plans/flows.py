@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from roamflow.functions.metrics import band_rate, distinct_token_count
 from roamflow.functions.parsing import null_missing_tokens, strict_decimal, strict_integer, strict_utc_time
 from roamflow.operators.calendar_flags import with_calendar_flags
-from roamflow.operators.filters import filter_cells, filter_positive
+from roamflow.operators.filters import filter_cells, filter_positive, within_hours
 from roamflow.operators.joins import with_grid, with_weather
 from roamflow.operators.sampling import first_per_cell_hour
 from roamflow.plans.observations import CLEAN_OBSERVATIONS_SQL
@@ -77,12 +77,8 @@ def strict_daytime_readings(raw: DataFrame, hours: tuple[int, int] = DAYTIME_HOU
     count test is guarded by the hour test, so a bad count outside the hours
     never fails the job, whatever order Catalyst evaluates the filter in.
     """
-    start, end = hours
-    ts = strict_utc_time("Datetime")
-    timed = raw.select("*", ts.alias("Date_Time"))
-    hour = F.hour("Date_Time")
-    in_hours = (hour >= start) if end >= 24 else (hour >= start) & (hour < end)
-    in_hours = F.coalesce(in_hours, F.lit(False))
+    timed = raw.select("*", strict_utc_time("Datetime").alias("Date_Time"))
+    in_hours = within_hours("Date_Time", *hours)
     roaming = F.when(in_hours, strict_decimal("C2", "C2"))
     kept = (timed.select("*", roaming.alias("Roaming_Terminals"))
             .where(in_hours & (F.col("Roaming_Terminals") > 0)))

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from roamflow.sinks.writers import write_table
-from roamflow.sources.extracts import read_extracts
+from roamflow.sources.extracts import read_numbered_extracts
 from roamflow.sources.tables import RAW_VALUE_COLUMNS
 
 LANDED_COLUMNS = ("line_no", "source_file") + RAW_VALUE_COLUMNS
@@ -21,6 +21,6 @@ def land_extracts(spark: SparkSession, paths: str | Sequence[str], out_path: str
     Returns the landed table as read back from ``out_path``, so later jobs
     start from the columnar copy rather than from the text files.
     """
-    lines = read_extracts(spark, paths, encoding=encoding, multi_line=multi_line)
+    lines = read_numbered_extracts(spark, paths, encoding=encoding, multi_line=multi_line)
     write_table(lines, out_path, partition_by="source_file")
-    return spark.read.parquet(out_path).select(*LANDED_COLUMNS)
+    return spark.read.schema(lines.schema).parquet(out_path).select(*LANDED_COLUMNS)

@@ -22,9 +22,11 @@ COUNT_COLUMNS = (("C2", "Roaming_Terminals"), ("C4", "Remaining_Roaming_Terminal
                  ("C7", "Enter_Roaming_Terminals"))
 
 
-def clean_observations(raw: DataFrame) -> DataFrame:
+def clean_observations(raw: DataFrame, *kept: str) -> DataFrame:
     """Lenient typing: one output row per raw line, unreadable values NULL.
 
+    Columns named in ``kept`` are carried along behind the readings' own.
+
     * ``Grid_ID``: base-10 integer text (leading zeros, surrounding spaces).
     * ``Date_Time``: the clock time of ``YYYY-MM-DD[ T]HH:MM:SS[.f][+HH:MM]``,
       any offset dropped without conversion.
@@ -37,6 +39,7 @@ def clean_observations(raw: DataFrame) -> DataFrame:
         parse_clock_time("Datetime").alias("Date_Time"),
         *[parse_decimal(src).alias(dst) for src, dst in COUNT_COLUMNS],
         null_missing_tokens("D1").alias("Top_10_Countries"),
+        *kept,
     )
 
 

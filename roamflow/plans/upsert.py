@@ -19,22 +19,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from roamflow.operators.filters import filter_positive
 from roamflow.plans import flows
-from roamflow.sinks.writers import clustered
+from roamflow.sinks.writers import overwrite_sources
 
 SOURCE_COLUMN = "source"
-# Characters Spark percent-encodes in partition folder names.
-_PATH_ESCAPED = set('"#%\'*/:=?\\\x7f{[]^')
-
-
-def partition_folder(column: str, value: str) -> str:
-    """The folder name Spark gives partition ``column=value``."""
-    def esc(text: str) -> str:
-        return "".join(f"%{ord(ch):02X}" if ch in _PATH_ESCAPED or ord(ch) < 0x20 else ch
-                       for ch in text)
-    return f"{esc(column)}={esc(value)}"
 
 
 def source_tagged_flow(readings: DataFrame, grid: DataFrame, weather: DataFrame,
@@ -53,27 +44,15 @@ def replace_sources(spark: SparkSession, rows: DataFrame, table_path: str,
                     sources: Sequence[str]) -> list[str]:
     """Make ``table_path`` hold ``rows`` for each of ``sources``; return the emptied ones.
 
-    ``rows`` carries a ``source`` column; its rows of other sources are
-    ignored.  The set of sources that yield rows is small (one value per
-    extract file), so it is gathered to decide which partitions to empty.
+    ``rows`` carries a ``source`` column; its rows of other sources are ignored.
+    """
+    return overwrite_sources(rows.where(F.col(SOURCE_COLUMN).isin(sorted(set(sources)))), table_path, SOURCE_COLUMN, sources,
+                             lambda writer, path: writer.parquet(path))
+
+
+def read_table(spark: SparkSession, table_path: str, schema: str | T.StructType) -> DataFrame:
+    """The upserted table, columns in flow order with ``source`` last.
+
+    ``schema`` also types the source, so that a name like ``007`` stays text.
     """
-    wanted = sorted(set(sources))
-    rows = rows.where(F.col(SOURCE_COLUMN).isin(wanted))
-    present = {r[0] for r in rows.select(SOURCE_COLUMN).distinct().collect()}
-    if present:
-        (clustered(rows.where(F.col(SOURCE_COLUMN).isin(sorted(present))), SOURCE_COLUMN)
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(SOURCE_COLUMN).parquet(table_path))
-    emptied = [s for s in wanted if s not in present]
-    empty = rows.limit(0).drop(SOURCE_COLUMN)
-    for source in emptied:
-        empty.write.mode("overwrite").parquet(
-            f"{table_path.rstrip('/')}/{partition_folder(SOURCE_COLUMN, source)}")
-    return emptied
-
-
-def read_table(spark: SparkSession, table_path: str, schema: str | None = None) -> DataFrame:
-    """The upserted table, columns in flow order with ``source`` last."""
-    reader = spark.read.schema(schema) if schema else spark.read
-    df = reader.parquet(table_path)
-    return df.select(*flows.FLOW_COLUMNS, SOURCE_COLUMN)
+    return spark.read.schema(schema).parquet(table_path).select(*flows.FLOW_COLUMNS, SOURCE_COLUMN)

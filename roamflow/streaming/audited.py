@@ -2,17 +2,18 @@
 
 Two queries cooperate through tables under one folder:
 
-* the file query audits every newly delivered file's header as it arrives
-  and appends its audit row to ``audit`` (file sink, exactly once);
+* the file query audits every newly delivered file's header as it arrives,
+  appends its audit row to ``audit``, and lands the lines that waited for it;
 * the line query takes each micro-batch of arriving lines and, against the
   audit rows committed so far, lands the typed readings of passing files in
   ``landed``, sets the raw lines of failing files aside in ``quarantine``,
-  and parks lines whose file has no audit row yet in ``waiting``.  Parked
-  lines are landed by the first later batch that finds their file passing.
+  and parks lines whose file has no audit row yet in ``waiting``.
 
-Each line batch writes only its own ``batch`` partition of each table, so
-a batch replayed after a stop replaces its first attempt; together with the
-checkpoints this makes a restart skip everything already landed.
+A batch's lines of one source are landed or parked together, in the partition
+of that batch and source.  Landing parked lines fills the same partition of
+``landed``, so it is only done where that is missing and can be repeated after a
+stop.  Both queries look for such lines after they have written their own rows,
+so none stays behind if a file and its lines arrive at the same moment.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from pyspark.sql.utils import AnalysisException
 from roamflow.plans.audit import PASSING_STATUSES, audit_headers, source_of_file
 from roamflow.plans.observations import READING_COLUMNS, clean_observations
 from roamflow.sources.tables import RAW_COLUMNS, RAW_SCHEMA
-from roamflow.streaming.runner import start_append, start_batches, write_batch
+from roamflow.streaming.runner import start_batches, write_batch
 
 AUDIT_SCHEMA = ("file string, status string, columns array<string>, missing array<string>, "
                 "error string")
@@ -60,9 +61,14 @@ class LoadFolders:
 
 def start_file_audit(files: DataFrame, folders: LoadFolders, available_now: bool = False,
                      interval: str | None = None) -> StreamingQuery:
-    """Audit each arriving file row (``file_name``, ``header``) and append the result."""
-    return start_append(audit_headers(files), folders.audit, folders.checkpoint("audit"),
-                        available_now=available_now, interval=interval)
+    """Audit each arriving file row (``file_name``, ``header``) and land the lines that waited for it."""
+    spark = files.sparkSession
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        write_batch(audit_headers(batch), folders.audit, batch_id)
+        land_waiting(spark, folders)
+
+    return start_batches(files, handle, folders.checkpoint("audit"), available_now=available_now, interval=interval)
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -92,23 +98,27 @@ def land_batch(spark: SparkSession, batch: DataFrame, batch_id: int, folders: Lo
     lines = batch.select(*RAW_COLUMNS).persist()
     try:
         tagged = lines.join(status, lines["source_file"] == status["_source"], "left")
-        passing = tagged.where(F.col("_passes")).select(*RAW_COLUMNS)
-        # Own and released lines go into one write, which a replay of the batch replaces.
-        write_batch(clean_observations(passing.union(_released(spark, status, folders, batch_id))), folders.landed, batch_id)
-        write_batch(tagged.where(~F.col("_passes")).select(*RAW_COLUMNS), folders.quarantine, batch_id)
-        write_batch(tagged.where(F.col("_passes").isNull()).select(*RAW_COLUMNS), folders.waiting,
-                    batch_id)
+        write_batch(clean_observations(tagged.where("_passes")), folders.landed, batch_id, "source_file")
+        write_batch(tagged.where("NOT _passes").select(*RAW_COLUMNS), folders.quarantine, batch_id)
+        write_batch(tagged.where("_passes IS NULL").select(*RAW_COLUMNS), folders.waiting, batch_id, "source_file")
     finally:
         lines.unpersist()
+    land_waiting(spark, folders)
 
 
-def _released(spark: SparkSession, status: DataFrame, folders: LoadFolders, batch_id: int) -> DataFrame:
-    """Parked lines whose file now passes and that no other batch has landed."""
+def land_waiting(spark: SparkSession, folders: LoadFolders) -> None:
+    """Land the parked lines whose file passes by now."""
     waiting = _read_or_empty(spark, folders.waiting, f"{RAW_SCHEMA}, batch bigint")
-    ready = (waiting.where(F.col("batch") < batch_id).select(*RAW_COLUMNS)
-             .join(status.where(F.col("_passes")), F.col("source_file") == F.col("_source"), "left_semi"))
-    landed = landed_rows(spark, folders.landed).where(F.col("batch") != batch_id).select("row_no")
-    return ready.join(landed, "row_no", "left_anti").select(*RAW_COLUMNS)
+    parts = ["batch", "source_file"]
+    landed = landed_rows(spark, folders.landed).select(*parts).distinct()
+    passing = source_status(spark, folders.audit).where("_passes")
+    # One row for each batch and source that still waits.
+    ready = (waiting.select(*parts).distinct().join(landed, parts, "left_anti")
+             .join(passing, F.col("source_file") == F.col("_source"), "left_semi").collect())
+    if ready:
+        chosen = spark.createDataFrame(ready, "batch bigint, source_file string")
+        (clean_observations(waiting.join(chosen, parts, "left_semi"), "batch")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(folders.landed))
 
 
 def start_line_landing(lines: DataFrame, folders: LoadFolders, available_now: bool = False,

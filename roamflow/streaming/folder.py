@@ -9,7 +9,7 @@ micro-batch of new files the handler
 2. audits the header and appends the audit rows to ``audit``,
 3. records failing files in ``quarantine``, and
 4. lands the lines of passing files, columns bound by header name, as typed
-   readings in ``landed`` (``row_no`` is the line's position in its file).
+   readings in ``landed`` (``row_no`` rises with the line's place in its file).
 
 Every table is written one ``batch`` partition per micro-batch id, so a
 batch replayed after a stop replaces its own first attempt.
@@ -56,7 +56,7 @@ def handle_delivery(spark: SparkSession, files: DataFrame, batch_id: int, folder
         paths = [r["path"] for r in passing.select("path").collect()]
         if paths:
             lines = read_extracts(spark, paths, encoding=encoding, headers=passing)
-            readings = clean_observations(lines.withColumnRenamed("line_no", "row_no"))
+            readings = clean_observations(lines.withColumnRenamed("line_order", "row_no"))
             write_batch(readings, folders.landed, batch_id)
     finally:
         headers.unpersist()

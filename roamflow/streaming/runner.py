@@ -51,16 +51,16 @@ def start_batches(stream: DataFrame, handle: Callable[[DataFrame, int], None], c
     return _trigger(writer, available_now, interval).start()
 
 
-def write_batch(batch: DataFrame, path: str, batch_id: int, partition_col: str = "batch") -> None:
-    """Write one micro-batch into its own partition of ``path``.
+def write_batch(batch: DataFrame, path: str, batch_id: int, *below: str) -> None:
+    """Write one micro-batch into its own partition of ``path``, divided further by ``below``.
 
     Only the partition of ``batch_id`` is replaced, so a batch that is run
     again after a failure overwrites its own earlier attempt and nothing else.
     """
     from pyspark.sql import functions as F
-    (batch.withColumn(partition_col, F.lit(batch_id).cast("long"))
+    (batch.withColumn("batch", F.lit(batch_id).cast("long"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_col).parquet(path))
+     .partitionBy("batch", *below).parquet(path))
 
 
 def run_to_end(query: StreamingQuery, timeout_seconds: float | None = None) -> None:

@@ -47,3 +47,19 @@ def test_daytime_flow_with_profile(spark, sf001, scratch, capsys):
     rows = _csv(spark, out).count()
     assert f"rows: {rows}" in printed
     assert "Date_Time: timestamp_ntz" in printed
+
+
+def test_delivered_csv_files(spark, scratch):
+    # Made-up files: one extract passes the audit and one lacks a column.
+    files = {"extracts/June2022.csv": "Grid_ID,Datetime,C2,C4,C7,D1\n7,2022-06-01 10:00:00,8,4,4,Itália\n",
+             "extracts/July2022.csv": "Grid_ID,Datetime\n7,2022-07-01 10:00:00\n",
+             "grid.csv": "grelha_id,wkt,nome,freguesia\n7,,Sé,Porto\n",
+             "weather.csv": "datetime,name,temp,precip\n2022-06-01,Porto,21.5,0\n"}
+    os.makedirs(f"{scratch}/in/extracts")
+    for name, text in files.items():
+        with open(f"{scratch}/in/{name}", "w", encoding="latin-1") as file:
+            file.write(text)
+    main(["delivered_files", f"{scratch}/in", f"{scratch}/out"])
+    row = _csv(spark, f"{scratch}/out/flow").collect()
+    assert [(r["Grid_Name"], r["Top_10_Countries"], r["Temperature"], r["Average_Unique_Roaming"]) for r in row] == [("Sé", "Itália", "21.5", "2.0")]
+    assert [r["status"] for r in spark.read.parquet(f"{scratch}/out/quarantine").collect()] == ["missing_columns"]

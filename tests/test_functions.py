@@ -16,7 +16,7 @@ from roamflow.functions.parsing import (
     strict_decimal,
     strict_utc_time,
 )
-from roamflow.functions.calendar import is_weekend
+from roamflow.functions.calendar import date_text, is_weekend
 
 
 def _values(spark, fn, values, dtype="string"):
@@ -89,6 +89,12 @@ def test_is_weekend(spark):
     assert _values(spark, is_weekend, days, "date") == [True, True, False, None]
 
 
+def test_date_text(spark):
+    days = [dt.date(2022, 6, 4), None]
+    assert _values(spark, date_text, days, "date") == ["2022-06-04", None]
+    assert _values(spark, lambda c: date_text(c, "yyyy"), days, "date") == ["2022", None]
+
+
 def test_parse_clock_time_with_an_explicit_pattern(spark):
     got = _values(spark, lambda c: parse_clock_time(c, "dd/MM/yyyy HH:mm"),
                   ["01/07/2022 10:05", "2022-07-01 10:05:00", None])

@@ -7,9 +7,10 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from roamflow.plans.audit import audit_headers
+from roamflow.plans.audit import audit_headers, run_audited_load
 from roamflow.plans.landing import land_extracts
-from roamflow.sources.extracts import lines_as_json, read_extracts
+from roamflow.sinks.writers import files_to_json
+from roamflow.sources.extracts import lines_as_json, read_extracts, read_numbered_extracts
 from roamflow.sources.headers import read_headers
 
 
@@ -39,7 +40,7 @@ def _files(scratch: str) -> str:
 def test_read_extracts_binds_columns_by_name_and_keeps_file_order(spark, scratch):
     folder = _files(scratch)
     rows = {(r["source_file"], r["line_no"]): r
-            for r in read_extracts(spark, f"{folder}/*.csv").collect()}
+            for r in read_numbered_extracts(spark, f"{folder}/*.csv").collect()}
     assert sorted(rows) == [("July2022", 1), ("July2022", 2), ("July2022", 3),
                             ("June2022", 1), ("June2022", 2)]
     june1, june2 = rows[("June2022", 1)], rows[("June2022", 2)]
@@ -62,9 +63,33 @@ def test_files_without_a_readable_header_are_named(spark, scratch):
             read(spark, f"{folder}/*.csv")
 
 
-def test_extracts_are_scanned_once(spark, scratch):
+@pytest.mark.parametrize("split", ["200", "1k", "128m"])
+def test_line_order_is_file_order_however_files_are_split(spark, scratch, split):
+    names = ["June2022.csv", "July2022.csv", "May2022.csv/part-00000-x.csv", "May2022.csv/part-00001-x.csv", "May2022.csv/part-00010-x.csv"]
+    for i, name in enumerate(names):
+        os.makedirs(os.path.dirname(f"{scratch}/in/{name}"), exist_ok=True)
+        # Made-up lines that count up through the parts of a source.
+        lines = range(i * 1000, i * 1000 + (3 if i == 1 else 300))
+        _write(f"{scratch}/in", name, "Grid_ID,Datetime\n" + "".join(f"{n},\n" for n in lines))
+    known = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+    try:
+        lines = read_extracts(spark, f"{scratch}/in/*.csv")
+        # Nothing is written first, and nothing is shuffled.
+        plan = lines._jdf.queryExecution().executedPlan().toString()
+        assert "FileScan csv" in plan and "Exchange" not in plan
+        rows = [(r["source_file"], r["line_order"], int(r["Grid_ID"])) for r in lines.collect()]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", known)
+    assert len(rows) == len({row[:2] for row in rows}) == 1203
+    for source in ("May2022", "June2022", "July2022"):
+        cells = [cell for name, _, cell in sorted(rows) if name == source]
+        assert cells == sorted(cells)
+
+
+def test_numbered_extracts_are_scanned_once(spark, scratch):
     folder = _files(scratch)
-    lines = read_extracts(spark, f"{folder}/*.csv")
+    lines = read_numbered_extracts(spark, f"{folder}/*.csv")
     # Line numbers and lines come from one scan, whatever happens to the files or splits later.
     assert "FileScan csv" not in lines._jdf.queryExecution().executedPlan().toString()
 
@@ -95,18 +120,35 @@ def test_headers_are_read_from_the_files_and_audited(spark, scratch):
 
 
 def test_audited_load_writes_audit_quarantine_and_readings(spark, scratch):
-    from roamflow.plans.audit import run_audited_load
     folder = _files(scratch)
     _write(folder, "resend.csv", "Grid_ID,Datetime,c2,C4,C7\n1,2022-06-01 10:00:00,3,1,1\n")
     out = os.path.join(scratch, "load")
     readings = run_audited_load(spark, f"{folder}/*.csv", out, encoding="UTF-8")
-    assert sorted((r["source_file"], r["row_no"]) for r in readings.collect()) == \
-        [("July2022", 1), ("July2022", 2), ("July2022", 3), ("June2022", 1), ("June2022", 2)]
+    assert [(r["source_file"], r["Grid_ID"]) for r in readings.orderBy("source_file", "row_no").collect()] == \
+        [("July2022", 7), ("July2022", 8), ("July2022", 9), ("June2022", 683), ("June2022", 12)]
     quarantined = sorted(os.path.basename(r["file"]) for r in spark.read.parquet(f"{out}/quarantine").collect())
     assert quarantined == ["empty.csv", "resend.csv"]
     assert spark.read.parquet(f"{out}/audit").count() == 4
 
 
+def test_loading_a_folder_again_leaves_no_old_rows(spark, scratch):
+    header, folder = "Grid_ID,Datetime,C2,C4,C7,D1\n", os.path.join(scratch, "in")
+    os.makedirs(folder)
+    for name in ("007.csv", "008.csv", "009.csv"):
+        _write(folder, name, header + "1,2022-06-01 10:00:00,3,1,1,X\n")
+
+    def load():
+        readings = run_audited_load(spark, f"{folder}/*.csv", f"{scratch}/load", "UTF-8")
+        landed = land_extracts(spark, f"{folder}/*.csv", f"{scratch}/landed")
+        objects = files_to_json(spark, f"{folder}/*.csv", f"{scratch}/json")
+        return [sorted(r["source_file"] for r in rows.collect()) for rows in (readings, landed, objects)]
+
+    assert load() == [["007", "008", "009"]] * 3
+    _write(folder, "008.csv", header)  # no lines any more
+    _write(folder, "009.csv", "Grid_ID\n5\n")  # fails the audit now
+    assert load() == [["007"], ["007", "009"], ["007", "009"]]
+
+
 def test_quarantine_sets_aside_unreadable_lines(spark, scratch):
     from roamflow.plans.observations import write_quarantine
     from roamflow.sources.tables import RAW_SCHEMA

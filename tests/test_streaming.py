@@ -144,6 +144,20 @@ def test_parked_lines_land_once_their_file_passes(spark, scratch):
     assert landed == [1, 2, 3]
 
 
+def test_parked_lines_land_when_their_file_arrives_last(spark, scratch):
+    folders = audited.LoadFolders(os.path.join(scratch, "load"))
+    lines_in, files_in = os.path.join(scratch, "lines"), os.path.join(scratch, "files")
+    os.makedirs(lines_in)
+    _deliver(spark, lines_in, 0, [1, 2])
+    run_to_end(audited.start_line_landing(_stream(spark, lines_in), folders, available_now=True), 300)
+    file_schema = "file_name string, header string"
+    spark.createDataFrame([("June2022.csv", "Grid_ID,Datetime,C2,C4,C7,D1")], file_schema).write.parquet(files_in)
+    run_to_end(audited.start_file_audit(spark.readStream.schema(file_schema).parquet(files_in), folders, available_now=True), 300)
+    for _ in range(2):  # looking again lands nothing twice
+        assert sorted(r["row_no"] for r in audited.landed_readings(spark, folders.landed).collect()) == [1, 2]
+        audited.land_waiting(spark, folders)
+
+
 def _write_csv(folder, name, text):
     with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as fh:
         fh.write(text)

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import os
 
-from roamflow.plans.upsert import partition_folder, replace_sources
+from roamflow.plans.upsert import replace_sources
+from roamflow.sinks.writers import partition_folder
 
 SCHEMA = "v long, source string"
 
