@@ -12,18 +12,24 @@ searched once and count as often as they occur.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roamflow.llm.components import connected_components, local_roots
-from roamflow.llm.hnsw import Graph
+from roamflow.llm.hnsw import TOGETHER, Graph
 from roamflow.llm.scratch import cut_lineage
 from roamflow.llm.vectors import is_usable, matrix, unit
 
 COSINE = 0.93
-SHARD_VECTORS = 2048
+# Vectors in one graph, and numbers in them.  Every vector searches all graphs of its label, so
+# larger graphs mean fewer searches.
+SHARD_VECTORS, SHARD_NUMBERS = 1 << 14, 1 << 23
+# Queries whose links are held as a matrix with all nodes of a graph; others are packed into bits.
+BLOCK_QUERIES = 2048
 FIRST_BEAM, WIDEST_BEAM = 32, 256
 # Vectors of a search that the audit compares with the whole shard, and the share that must pass.
 AUDITED, AUDIT_RECALL = 128, 0.99
@@ -92,28 +98,47 @@ def _graph(row: dict, units: np.ndarray) -> Graph:
     return Graph.load(units, np.frombuffer(row["top"], dtype=np.int64), layers)
 
 
+def _blocks(count: int) -> Iterator[slice]:
+    """Rows that are handled together.  A block begins at a whole byte of packed bits."""
+    return (slice(start, min(start + BLOCK_QUERIES, count)) for start in range(0, count, BLOCK_QUERIES))
+
+
+def _packed_links(graph: Graph, queries: np.ndarray, cosine: float) -> np.ndarray:
+    """:func:`find_links` with eight nodes to a byte."""
+    return np.concatenate([np.packbits(find_links(graph, queries[block], cosine), axis=1) for block in _blocks(len(queries))])
+
+
 def _query(cosine: float):
     def query(table: pa.Table) -> pa.Table:
-        """Links between the vectors of two shards, or within one."""
+        """Links between the vectors of two shards, or within one.
+
+        Returns rows of ``member``, ``root`` (a smaller member that links lead to) and ``links``;
+        those of a member add up.
+        """
         rows = sorted(table.to_pylist(), key=lambda r: r["shard"])
         ids = [np.frombuffer(r["ids"], dtype=np.int64) for r in (rows[0], rows[-1])]
         copies = [np.frombuffer(r["copies"], dtype=np.int64) for r in (rows[0], rows[-1])]
         units = [unit(np.frombuffer(r["vectors"], dtype=np.float64).reshape(-1, r["size"])) for r in (rows[0], rows[-1])]
-        linked = find_links(_graph(rows[0], units[0]), units[1], cosine)
-        if len(rows) == 1:
-            linked |= linked.T
-            np.fill_diagonal(linked, False)
-        else:
-            linked |= find_links(_graph(rows[1], units[1]), units[0], cosine).T
-        some, others = np.flatnonzero(linked.any(axis=1)), np.flatnonzero(linked.any(axis=0))
-        linked = linked[np.ix_(some, others)] & (units[1][some] @ units[0][others].T >= cosine)
-        roots, other_roots = local_roots(linked, ids[1][some], ids[0][others])
-        found = [(ids[1][some], roots, linked @ copies[0][others])]
-        if len(rows) > 1:
-            found.append((ids[0][others], other_roots, linked.T @ copies[1][some]))
+        there = _packed_links(_graph(rows[0], units[0]), units[1], cosine)
+        back = _packed_links(_graph(rows[1], units[1]), units[0], cosine) if len(rows) > 1 else there
+        found = []
+        for block in _blocks(len(ids[1])):
+            linked = np.unpackbits(there[block], axis=1, count=len(ids[0])).view(bool)
+            linked |= np.unpackbits(back[:, block.start // 8:-(-block.stop // 8)], axis=1, count=len(linked)).view(bool).T
+            if len(rows) == 1:
+                linked[np.arange(len(linked)), np.arange(block.start, block.stop)] = False
+            some, others = np.flatnonzero(linked.any(axis=1)), np.flatnonzero(linked.any(axis=0))
+            linked = linked[np.ix_(some, others)]
+            some += block.start
+            for part in range(0, len(some), TOGETHER):
+                linked[part:part + TOGETHER] &= units[1][some[part:part + TOGETHER]] @ units[0][others].T >= cosine
+            roots, other_roots = local_roots(linked, ids[1][some], ids[0][others])
+            found.append((ids[1][some], roots, linked @ copies[0][others]))
+            # Within one shard the others have their links counted in their own block.
+            found.append((ids[0][others], other_roots, copies[1][some] @ linked * (len(rows) > 1)))
         columns = (np.concatenate(c).astype(np.int64) for c in zip(*found, strict=True))
         result = pa.table(dict(zip(("member", "root", "links"), columns, strict=True)))
-        return result.filter(pa.array(result["links"].to_numpy() > 0))
+        return result.filter(pa.array((result["links"].to_numpy() > 0) | (result["member"].to_numpy() != result["root"].to_numpy())))
     return query
 
 
@@ -130,7 +155,8 @@ def similar_vectors(embeddings: DataFrame, cosine: float = COSINE) -> DataFrame:
     key = F.transform(F.col("embedding"), lambda x: x.cast("double") + F.lit(0.0))
     rows = usable.select("vec_id", "label", key.alias("embedding"))
     distinct = cut_lineage(rows.groupBy("label", "embedding").agg(F.min("vec_id").cast("long").alias("member"), F.count("*").alias("copies")))
-    sizes = distinct.groupBy("label", F.size("embedding").alias("size")).agg(F.ceil(F.count("*") / SHARD_VECTORS).alias("shards"))
+    sizes = distinct.groupBy("label", F.size("embedding").alias("size")).agg(F.count("*").alias("count"))
+    sizes = sizes.select("label", "size", F.ceil(F.col("count") / F.least(F.lit(SHARD_VECTORS), F.lit(SHARD_NUMBERS) / F.col("size"))).alias("shards"))
     label = embeddings.schema["label"].dataType.simpleString()
     keys = f"label {label}, size int, shard long, shards long"
     graphs = cut_lineage(

@@ -32,7 +32,10 @@ def embeddings(spark):
     return spark.createDataFrame([(i, p.tolist(), int(k)) for i, (p, k) in enumerate(zip(POINTS, LABELS, strict=True))] + odd, SCHEMA)
 
 
-def test_similar_vectors_equal_brute_force(embeddings):
+@pytest.mark.parametrize(("shard", "block"), [(embedding_dedup.SHARD_VECTORS, embedding_dedup.BLOCK_QUERIES), (100, 16)])
+def test_similar_vectors_equal_brute_force(embeddings, monkeypatch, shard, block):
+    monkeypatch.setattr(embedding_dedup, "SHARD_VECTORS", shard)
+    monkeypatch.setattr(embedding_dedup, "BLOCK_QUERIES", block)
     points = POINTS.astype(np.float64)
     points /= np.linalg.norm(points, axis=1, keepdims=True)
     linked = (points @ points.T >= 0.93) & (LABELS[:, None] == LABELS)
