@@ -16,3 +16,8 @@ def is_weekend(d: Column | str) -> Column:
 def date_text(d: Column | str, pattern: str = "yyyy-MM-dd") -> Column:
     """A date written by ``pattern``; NULL for a NULL date."""
     return F.date_format(d, pattern)
+
+
+def floor_hour(ts: Column | str) -> Column:
+    """The start of the clock hour, whatever the session's time zone."""
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.day(ts), F.hour(ts), F.lit(0), F.lit(0))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roamflow.plans import audit, calendar, dimensions, export, flows, observations, parishes, profile
+from roamflow.plans import attractions, audit, calendar, dimensions, export, flows, history, hot_spots, observations, parishes, profile, series
 from roamflow.sources import months, tables
 
 
@@ -197,3 +197,58 @@ def hourly_flow_by_source_csv(spark: SparkSession, root: str, out_path: str | No
     flow = hourly_cell_flow(spark, root)
     write_by_source(flow, path, sources)
     return read_result(spark, path, flow.schema)
+
+
+def attraction_monthly_report(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
+    """Write the monthly report on the study's zones as CSV, then read it back.
+
+    ``out_path`` defaults to a fresh folder below the session's shared checkpoint folder.
+    """
+    from roamflow.session import scratch_path
+    from roamflow.sinks.writers import write_csv
+    from roamflow.sources.files import read_result
+    path = out_path or scratch_path(spark, "attraction-report")
+    report = attractions.attraction_monthly_report(_readings(spark, root), tables.study_cells(spark, root),
+                                                   tables.weather_daily(spark, root), tables.holiday_dates(spark, root))
+    write_csv(report, path)
+    return read_result(spark, path, report.schema)
+
+
+def reading_history(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
+    """One history of all extracts by month, without redelivered lines, which are set aside.
+
+    ``out_path`` defaults to a fresh folder below the session's shared checkpoint folder.
+    """
+    from roamflow.session import scratch_path
+    return history.write_history(tables.terminal_counts(spark, root), out_path or scratch_path(spark, "reading-history"))
+
+
+def visitor_hot_spots(spark: SparkSession, root: str) -> DataFrame:
+    """The busiest cells, in groups of neighbours."""
+    return hot_spots.visitor_hot_spots(_readings(spark, root), tables.grid_cells(spark, root))
+
+
+def crowding_spells(spark: SparkSession, root: str) -> DataFrame:
+    """When and for how long each cell had far more visitors than usual at that hour."""
+    return series.crowding_spells(_readings(spark, root))
+
+
+def parish_weather_effect(spark: SparkSession, root: str) -> DataFrame:
+    """How temperature, rain and free days change each parish's visitors."""
+    return attractions.parish_weather_effect(_readings(spark, root), tables.grid_cells(spark, root),
+                                             tables.weather_daily(spark, root), tables.holiday_dates(spark, root))
+
+
+def filled_hourly_series(spark: SparkSession, root: str) -> DataFrame:
+    """Each study cell's visitors for every hour, missing ones filled from the last sample."""
+    return series.filled_hourly_series(_readings(spark, root), tables.study_cells(spark, root))
+
+
+def cells_moving_together(spark: SparkSession, root: str) -> DataFrame:
+    """For each cell, the five others whose visitors rise and fall with its own."""
+    return series.cells_moving_together(_readings(spark, root))
+
+
+def countries_seen_together(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of countries that visitors come from at the same place and time."""
+    return attractions.countries_seen_together(_readings(spark, root))
