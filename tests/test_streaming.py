@@ -14,7 +14,7 @@ from roamflow.plans import flows
 from roamflow.plans.audit import audit_headers
 from roamflow.plans.observations import clean_observations
 from roamflow.sources.tables import RAW_SCHEMA
-from roamflow.streaming import audited, folder, hourly
+from roamflow.streaming import audited, folder, hourly, live
 from roamflow.streaming import flows as stream_flows
 from roamflow.streaming.runner import run_to_end, start_append
 
@@ -199,3 +199,23 @@ def test_hourly_snapshot_gives_the_same_current_flow(spark, scratch):
             hourly.snapshot_samples(spark, log, snap)
     with_snapshot = hourly.current_hourly_flow(spark, log, grid, weather, snapshot_path=snap)
     assert _rows(with_snapshot) == _rows(hourly.current_hourly_flow(spark, log, grid, weather))
+
+
+def test_parish_hours_are_published_when_they_close_and_corrected_later(spark, scratch):
+    grid = spark.createDataFrame([(7, "", "", "Sé"), (7, "", "", "Sé"), (7, "", "", "Baixa")], "grelha_id long, wkt string, nome string, freguesia string")
+
+    def arrive(batch, *readings):
+        # Made-up lines of one day: time, visitors and arrivals.
+        lines = [(100 * batch + i, "June2022", "7", f"2022-06-01 {time}:00", None, visitors, None, None, entries, None, None, None, None)
+                 for i, (time, visitors, entries) in enumerate(readings)]
+        live.add_batch(spark, spark.createDataFrame(lines, RAW_SCHEMA), grid, batch, scratch)
+        rows = live.published_hours(spark, scratch).where("Town = 'Sé'").orderBy("hour").collect()
+        return [(r["hour"].hour, r["readings"], r["total_roaming"], r["total_entries"]) for r in rows]
+
+    assert arrive(0, ("10:05", "3", "1"), ("10:50", "0", "9"), ("13:00", "2", None)) == []  # not after the delay yet
+    assert arrive(1, ("13:01", "5", "x")) == [(10, 1, 3.0, 1.0)]
+    for _ in range(2):  # a repeated batch changes nothing
+        assert arrive(2, ("10:59", "4", "2"), ("12:00", "1", "1")) == [(10, 2, 7.0, 3.0)]
+    assert arrive(3, ("23:00", "1", "1")) == [(10, 2, 7.0, 3.0), (12, 1, 1.0, 1.0), (13, 2, 7.0, None)]
+    live.close_all_hours(spark, scratch)
+    assert live.published_hours(spark, scratch).count() == 8
