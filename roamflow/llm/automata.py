@@ -13,8 +13,9 @@ from collections import Counter
 from collections.abc import Iterable
 
 # Letters of one kind are one symbol, which is what a format is about; signs stay themselves.
+# Hexadecimal digits are of one kind, so that states deep in the tree still count many strings.
 SYMBOLS = {ord(c): kind for kind, letters in {
-    "9": "0123456789", "f": "abcdef", "z": "ghijklmnopqrstuvwxyz", "A": "ABCDEFGHIJKLMNOPQRSTUVWXYZ"}.items() for c in letters}
+    "9": "0123456789abcdef", "z": "ghijklmnopqrstuvwxyz", "A": "ABCDEFGHIJKLMNOPQRSTUVWXYZ"}.items() for c in letters}
 
 # Chance of refusing to merge two states that do agree.
 SIGNIFICANCE = 0.01

@@ -136,6 +136,8 @@ def _verified(similarity: float):
         two_blocks = table["task"][0].as_py() != -1 and table["left"][0] != table["right"][0]
         found = []
         order = np.lexsort([ids, groups])
+        # A row that repeats a document brings the same text again.
+        order = order[np.append(True, (np.diff(ids[order]) != 0) | (np.diff(groups[order]) != 0))]
         for rows in np.split(order, np.flatnonzero(np.diff(groups[order])) + 1):
             linked = _links_between([sets[i] for i in rows], similarity)
             if two_blocks:
@@ -153,14 +155,15 @@ def _verified(similarity: float):
 def similar_texts(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``doc_id``, ``class_id`` and ``n_links`` for every row of ``documents``.
 
-    ``n_links`` counts the other rows whose n-gram set has at least ``similarity`` with this one,
+    ``n_links`` counts the other documents whose n-gram set has at least ``similarity`` with this one,
     copies included.  ``class_id`` is the smallest ``doc_id`` that can be reached over such
     links, itself included.  A null text or one without words links to nothing, not even to its
-    like.  ``doc_id`` is an integer; rows that repeat one stand for one document.
+    like.  ``doc_id`` is an integer; rows that repeat one, with the same text, stand for one document.
     """
     bands, rows = choose_bands(similarity)
     signed = cut_lineage(text_signatures(documents, bands, rows))
-    classes = cut_lineage(signed.where("set_id IS NOT NULL").groupBy("set_id").agg(
+    single = signed.where("set_id IS NOT NULL").dropDuplicates(["set_id", "doc_id"])
+    classes = cut_lineage(single.groupBy("set_id").agg(
         F.min("doc_id").alias("member"), F.count("*").alias("copies"), F.first("ngrams").alias("ngrams"), F.first("bands").alias("bands")))
 
     buckets = classes.select("member", F.explode("bands").alias("band"))

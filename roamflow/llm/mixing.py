@@ -19,6 +19,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from roamflow.llm.scratch import cut_lineage
 
@@ -33,6 +34,8 @@ TASK_ROWS = 20_000
 # Slots that one task draws, and those of a single run of a source.
 TASK_SLOTS, RUN_SLOTS = 100_000, 10_000
 ROUNDS = 24
+# Column that tells apart the rows that a mixture takes from one document.
+PASSAGE = "passage"
 
 
 def word_count(text: str = "text") -> Column:
@@ -165,23 +168,29 @@ class Mixture:
 def mix_documents(documents: DataFrame) -> DataFrame:
     """The mixture as documents: each row is a passage that stands in a document as it is.
 
+    Where a pass leaves words of a document out, the passages before and after the gap are rows of
     Where a pass leaves words of a document out, the passages before and after the gap are rows of
     their own, so no row joins words that were apart.  A document therefore occurs once for each
-    passage and pass.  Passages start and end at blocks, not at sentences.  All columns of
-    ``documents`` stay; ``n_chars``, if there, is counted anew.  ``doc_id`` must be unique.
+    passage and pass; ``passage`` numbers them.  Passages start and end at blocks, not at sentences.
+    All other columns of ``documents`` stay; ``n_chars``, if there, is counted anew.  ``doc_id``
+    must be unique.
     """
-    passages = Mixture(documents).passages().groupBy("doc_id").agg(F.collect_list(F.struct("start", "words")).alias("passages"))
+    places = F.sort_array(F.collect_list(F.struct("pass", "start", "words")))
+    passages = Mixture(documents).passages().groupBy(F.col("doc_id").alias("id")).agg(places.alias("places"))
 
     def cut(pieces: Column) -> Column:
-        return F.transform("passages", lambda p: F.when(p["words"] == F.size(pieces), F.col("text")).otherwise(
+        return F.transform("places", lambda p: F.when(p["words"] == F.size(pieces), F.col("document.text")).otherwise(
             F.array_join(F.slice(pieces, (p["start"] + 1).cast("int"), p["words"].cast("int")), "")))
 
     # The array of one makes the text be split once, not for each passage.
-    pieces = F.array(F.regexp_extract_all("text", F.lit(WORD + r"[\x20\x09-\x0D]*"), F.lit(0)))
-    mixed = documents.join(passages, "doc_id").withColumn("text", F.explode(F.flatten(F.transform(pieces, cut))))
-    if "n_chars" in documents.columns:
-        mixed = mixed.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
-    return mixed.select(documents.columns)
+    pieces = F.array(F.regexp_extract_all("document.text", F.lit(WORD + r"[\x20\x09-\x0D]*"), F.lit(0)))
+    rows = documents.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("document"))
+    mixed = (rows.join(passages, F.col("document.doc_id") == F.col("id"))
+             .select("document", F.posexplode(F.flatten(F.transform(pieces, cut))).alias("number", "content")))
+    new = {"text": F.col("content"), "n_chars": F.length("content"), PASSAGE: F.col("number")}
+    columns = [*documents.columns, *([] if PASSAGE in documents.columns else [PASSAGE])]
+    kinds = {field.name: field.dataType for field in documents.schema} | {PASSAGE: T.LongType()}
+    return mixed.select(*[(new[c].cast(kinds[c]) if c in new else F.col(f"document.`{c}`")).alias(c) for c in columns])
 
 
 def mixture_by_document(spark: SparkSession, root: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -37,13 +37,13 @@ def _tokenizer(path: str) -> WordTokenizer:
     return WordTokenizer(path)
 
 
-def tokenized_pieces(documents: DataFrame, vocabulary: str, limit: int = SEQUENCE_TOKENS) -> DataFrame:
-    """``doc_id, piece, start, length, ids_crc32`` of every document's tokens.
+def tokenized_pieces(documents: DataFrame, vocabulary: str, limit: int = SEQUENCE_TOKENS, keys: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """``keys, piece, start, length, ids_crc32`` of every document's tokens.
 
     A document is the ids of its text and then one end mark; null text counts as empty.  Only
     documents of more than ``limit`` tokens are cut, into pieces of ``limit`` and a last rest.
     """
-    id_type = documents.schema["doc_id"].dataType.simpleString()
+    key_types = ", ".join(f"{key} {documents.schema[key].dataType.simpleString()}" for key in keys)
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _tokenizer(vocabulary)
@@ -57,10 +57,10 @@ def tokenized_pieces(documents: DataFrame, vocabulary: str, limit: int = SEQUENC
             first = bounds[owner] + start
             crc = np.fromiter(map(zlib.crc32, map(ids.__getitem__, map(slice, first.tolist(), (first + length).tolist()))), dtype=np.int64, count=len(owner))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(pa.array(owner)), pa.array(piece.astype(np.int32)), *map(pa.array, (start, length, crc))],
-                ["doc_id", "piece", "start", "length", "ids_crc32"])
+                [*(batch.column(key).take(pa.array(owner)) for key in keys), pa.array(piece.astype(np.int32)), *map(pa.array, (start, length, crc))],
+                [*keys, "piece", "start", "length", "ids_crc32"])
 
-    return documents.select("doc_id", "text").mapInArrow(tokenize, f"doc_id {id_type}, {PIECE_FIELDS}")
+    return documents.select(*keys, "text").mapInArrow(tokenize, f"{key_types}, {PIECE_FIELDS}")
 
 
 class OpenSequences:
@@ -135,9 +135,12 @@ def pack_pieces(pieces: DataFrame, limit: int = SEQUENCE_TOKENS, shard_pieces: i
             .groupBy("shard").applyInArrow(pack, f"{columns}, sequence_id long, offset long"))
 
 
-def pack_documents(documents: DataFrame, vocabulary: str, limit: int = SEQUENCE_TOKENS) -> DataFrame:
-    """Tokenize and pack whole documents; one row per piece with its place in a sequence."""
-    return pack_pieces(tokenized_pieces(documents, vocabulary, limit), limit)
+def pack_documents(documents: DataFrame, vocabulary: str, limit: int = SEQUENCE_TOKENS, keys: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """Tokenize and pack whole documents; one row per piece with its place in a sequence.
+
+    The columns named in ``keys`` tell which document a piece is from.
+    """
+    return pack_pieces(tokenized_pieces(documents, vocabulary, limit, keys), limit)
 
 
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:

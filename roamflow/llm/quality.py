@@ -144,7 +144,7 @@ def _strength(groups: DataFrame, mean: str) -> float:
 def score_quality(documents: DataFrame, labels: DataFrame, host: Column, path: Column) -> DataFrame:
     """``doc_id, evidence, site_quality, quality, keep`` for every row of ``documents``.
 
-    ``evidence`` is what the text alone says, ``site_quality`` the shrunken mean of the path,
+    ``evidence`` is what the text alone says, ``site_quality`` the shrunken mean of the path's other documents,
     ``quality`` the posterior of both.  Null hosts and paths are sites of their own.  Repeated
     rows are each scored.  ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad).
     """
@@ -156,17 +156,23 @@ def score_quality(documents: DataFrame, labels: DataFrame, host: Column, path: C
     overall = F.lit(0.5 if total is None else float(total))
     hosts = paths.groupBy(F.struct("site.host").alias("host")).agg(F.sum("documents").alias("documents"), F.sum("good").alias("good"))
 
-    def shrunken(mean: Column, strength: float) -> Column:
-        return (F.col("good") + strength * mean) / (F.col("documents") + strength)
-
-    strength = _strength(hosts.withColumn("overall", overall), "overall")
-    hosts = hosts.select("host", shrunken(overall, strength).alias("host_quality"))
-    paths = paths.withColumn("host", F.struct("site.host")).join(hosts, "host")
-    paths = cut_lineage(paths.withColumn("site_quality", shrunken(F.col("host_quality"), _strength(paths, "host_quality"))).select("site", "site_quality"))
+    def shrunken(good: Column | str, count: Column | str, mean: Column, strength: float) -> Column:
+        good, count = (F.col(c) if isinstance(c, str) else c for c in (good, count))
+        return (good + strength * mean) / (count + strength)
+
+    host_strength = _strength(hosts.withColumn("overall", overall), "overall")
+    hosts = hosts.select("host", F.col("documents").alias("host_documents"), F.col("good").alias("host_good"),
+                         shrunken("good", "documents", overall, host_strength).alias("host_quality"))
+    paths = cut_lineage(paths.withColumn("host", F.struct("site.host")).join(hosts, "host").drop("host"))
+    path_strength = _strength(paths, "host_quality")
+    # What a document itself says must not count again as the record of its site.
+    own = _probability(F.col("log_odds"))
+    host_quality = shrunken(F.col("host_good") - own, F.col("host_documents") - 1, overall, host_strength)
+    site_quality = shrunken(F.col("good") - own, F.col("documents") - 1, host_quality, path_strength)
     # The classifier already counts the corpus mean once; the site's mean takes its place.
-    quality = _probability(F.col("log_odds") - _log_odds(overall) + _log_odds(F.col("site_quality")))
+    quality = _probability(F.col("log_odds") - _log_odds(overall) + _log_odds(site_quality))
     return (scored.join(paths, "site")
-            .select("doc_id", _probability(F.col("log_odds")).alias("evidence"), "site_quality", quality.alias("quality"),
+            .select("doc_id", _probability(F.col("log_odds")).alias("evidence"), site_quality.alias("site_quality"), quality.alias("quality"),
                     (quality >= LEAST_QUALITY).alias("keep")))
 
 

@@ -34,8 +34,6 @@ TOKEN = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 # Bounds of the training sample, whatever the size of the corpus.
 SAMPLE_DOCUMENTS = 20_000
 SAMPLE_STRINGS = 1_500
-# Fewer examples of a kind teach no format.
-LEAST_STRINGS = 20
 # Share of a kind's own examples that score too low to count as its format.
 MISSED = 0.02
 
@@ -52,8 +50,13 @@ def pattern_spans(text: str) -> list[Span]:
 
 def free_tokens(text: str, taken: list[Span]) -> Iterator[re.Match]:
     """Long tokens that overlap none of the spans."""
+    # Both are in order of their start, so they are walked together.
+    at, reached = 0, 0
     for match in TOKEN.finditer(text):
-        if not any(start < match.end() and match.start() < end for _, start, end in taken):
+        while at < len(taken) and taken[at][1] < match.end():
+            reached = max(reached, taken[at][2])
+            at += 1
+        if reached <= match.start():
             yield match
 
 
@@ -81,7 +84,7 @@ class FormatModel:
         for kind in KINDS[:3]:
             # Short values say little about a format, and no token as short is scored.
             own = [s for s in strings.get(kind, []) if TOKEN.fullmatch(s)]
-            if len(own) >= LEAST_STRINGS:
+            if own:
                 automaton = Automaton(own)
                 scores = sorted(map(automaton.score, own))
                 model.formats[kind] = automaton, scores[int(MISSED * len(scores))]
@@ -92,8 +95,7 @@ class FormatModel:
             if len(self.known) > 100_000:
                 self.known.clear()
             plain = self.plain.score(token) if self.plain else -math.inf
-            mixed = any(c.isdigit() for c in token) and any(c.isalpha() for c in token)
-            self.known[token] = mixed and any((s := a.score(token)) >= least and s > plain for a, least in self.formats.values())
+            self.known[token] = any((s := a.score(token)) >= least and s > plain for a, least in self.formats.values())
         return self.known[token]
 
     def spans(self, text: str, base: list[Span]) -> list[Span]:

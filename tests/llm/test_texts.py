@@ -145,7 +145,7 @@ def test_mixture_meets_its_targets(documents, nothing):
     assert sorted(rows) == sorted(Mixture(documents, block_words=8).taken().collect())
     assert Mixture(nothing).taken().count() == 0
     mixed = mix_documents(documents)
-    assert mixed.columns == documents.columns
+    assert mixed.columns == [*documents.columns, "passage"]
     assert mixed.count() > 0
 
 
