@@ -2,7 +2,7 @@
 
 ``STAGES`` lists the steps in order.  Each takes ``(spark, docs, sf_dir)``, where ``docs`` is what
 the step before kept, and returns a DataFrame with the columns of ``documents``; the last one
-returns the packed pieces.  ``run`` writes every step's result as Parquet and reads it back, so a
+returns the packed pieces.  The mixing repeats documents and adds ``passage`` to tell the copies apart.  ``run`` writes every step's result as Parquet and reads it back, so a
 lost executor never repeats an earlier step.
 """
 
@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from roamflow.llm.jaccard_join import keep_one_of_similar
-from roamflow.llm.mixing import mix_documents
+from roamflow.llm.mixing import PASSAGE, mix_documents
 from roamflow.llm.packing import pack_documents
 from roamflow.llm.quality import keep_good_documents
 from roamflow.llm.secret_scan import redact_secrets
@@ -42,7 +42,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize the documents and pack them into sequences."""
-    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), keys=("doc_id", PASSAGE))
 
 
 STAGES = [
