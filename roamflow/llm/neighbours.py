@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -179,21 +180,28 @@ def nearest_neighbours(embeddings: DataFrame, queries: DataFrame, neighbours: in
 
     Both have ``vec_id`` (a unique integer) and ``embedding``.  ``score`` is the inner product in
     double precision; equal scores go by the smaller ``vec_id``.  A row is no neighbour of itself.
-    Unusable vectors take no part, nor do those whose length is not the most frequent one.
+    Unusable vectors take no part.  Vectors meet only those with as many components; each length
+    has an index of its own.
     """
     def clean(rows: DataFrame) -> DataFrame:
         return rows.where(is_usable()).select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("embedding"))
 
-    usable = clean(embeddings)
-    common = usable.groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    if common is None:
-        return usable.select(F.col("vec_id").alias("query_id"), F.lit(1).alias("rank"), "vec_id", F.lit(0.0).alias("score"))
-    usable, wanted = usable.where(F.size("embedding") == common["size"]), clean(queries).where(F.size("embedding") == common["size"])
+    usable, wanted, size = clean(embeddings), clean(queries), F.size("embedding")
+    lengths = [row["size"] for row in wanted.select(size.alias("size")).distinct().orderBy("size").collect()]
+    found = [_nearest_of_one_length(usable.where(size == length), wanted.where(size == length), neighbours) for length in lengths]
+    nothing = usable.limit(0).select(F.col("vec_id").alias("query_id"), F.lit(1).alias("rank"), "vec_id", F.lit(0.0).alias("score"))
+    return reduce(DataFrame.union, found) if found else nothing
+
+
+def _nearest_of_one_length(usable: DataFrame, wanted: DataFrame, neighbours: int) -> DataFrame:
+    """The search among vectors that all have the same number of components."""
     # Of equal vectors only the smallest ids can be among the nearest, with one spare for the query.
     alike = Window.partitionBy("embedding").orderBy("vec_id")
     indexed = cut_lineage(usable.withColumn("copy", F.row_number().over(alike)).where(F.col("copy") <= neighbours + 1).drop("copy"))
     length = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x * x))
     count, longest = indexed.agg(F.count("*"), F.max(length)).first()
+    if not count:
+        return usable.select(F.col("vec_id").alias("query_id"), F.lit(1).alias("rank"), "vec_id", F.lit(0.0).alias("score"))
     share = F.lit(SAMPLE_VECTORS / max(count, 1) * (1 << 20))
     sample = indexed.where(F.pmod(F.xxhash64("vec_id"), F.lit(1 << 20)) < share).orderBy("vec_id").select("embedding").toArrow()
     if not len(sample):

@@ -109,6 +109,13 @@ def test_neighbours_reach_the_recall(embeddings):
     assert nearest_neighbours(embeddings.limit(0), embeddings).count() == 0
 
 
+def test_vectors_of_every_length_find_their_like(spark):
+    rows = [(i, [float(i), 1.0]) for i in range(5)] + [(10 + i, [1.0, 0.0, float(i)]) for i in range(3)] + [(20, [1.0])]
+    embeddings = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = nearest_neighbours(embeddings, embeddings.where("vec_id IN (1, 10, 20)"), 2).collect()
+    assert sorted(map(tuple, found)) == [(1, 1, 4, 5.0), (1, 2, 3, 4.0), (10, 1, 11, 1.0), (10, 2, 12, 1.0)]
+
+
 def test_every_participant_is_the_assistant_once(spark):
     # Made-up chat turns.
     rows = [(1, 0, "system", "rules"), (1, 1, "ann", "hi <|end|>"), (1, 2, "bob", None), (1, 2, "bob", None), (1, 70, "ann", "later"),
