@@ -9,119 +9,127 @@ wherever one of them is cut into such blocks.  So:
    hold a hit are compared with those of all other documents, and consecutive ones merge;
 3. the words of a run that a document with a smaller id holds are removed.
 
-Hashes travel in packed batches by hash range, a few bytes for each word.
+The texts are dealt into parts of a few megabytes.  A part sends each different hash once, however
+many of its documents hold it, and gets back one answer for it.  A passage that every document
+holds so costs a few bytes for each part instead of for each document.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roamflow.llm.scratch import cut_lineage
 from roamflow.llm.words import IS_SPACE, Words, text_chunks, window_hashes, window_starts
 
 WINDOW_WORDS = 50
-# Text bytes whose hashes one task compares.
+# Text bytes in a part, and those whose hashes one task compares.
+PART_BYTES = 8_000_000
 TASK_BYTES = 12_000_000
+# Rows without an id count as the latest document.
+LATEST = np.iinfo(np.int64).max
 
 
-def _packed(keys: np.ndarray, tasks: int, **columns: np.ndarray) -> pa.RecordBatch:
-    """One row per task number in ``keys`` with the chosen elements of each column as bytes."""
-    order = np.argsort(keys.astype(np.uint16 if tasks <= 1 << 16 else np.uint32), kind="stable")
+def _packed(part: int, tasks: int, hashes: np.ndarray, **columns: np.ndarray) -> pa.Table:
+    """One row for each task that compares some of ``hashes``, with its share of them as bytes."""
+    keys = (hashes % np.uint64(tasks)).astype(np.int64)
+    order = np.argsort(keys, kind="stable")
     found, first = np.unique(keys[order], return_index=True)
     bounds = [*first.tolist(), len(order)]
-    packed = {name: pa.array([values[order[a:b]].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)], pa.binary()) for name, values in columns.items()}
-    return pa.RecordBatch.from_pydict({"task": pa.array(found.astype(np.int64)), **packed})
+    columns = {"hashes": hashes, **columns}
+    packed = {name: pa.array([values[order[a:b]].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)], pa.binary())
+              for name, values in columns.items()}
+    return pa.table({"task": pa.array(found), "part": pa.array(np.full(len(found), part)), **packed})
 
 
 def _joined(table: pa.Table, column: str, dtype: type) -> np.ndarray:
     return np.frombuffer(b"".join(table[column].to_pylist()), dtype=dtype)
 
 
-def _ids(batch: pa.RecordBatch) -> np.ndarray:
-    return batch.column("doc_id").to_numpy(zero_copy_only=False).astype(np.int64)
+def _split(table: pa.Table, kept: np.ndarray, **columns: np.ndarray) -> pa.Table:
+    """The ``kept`` elements of each column, packed again by the rows of ``table`` they came from."""
+    ends = np.cumsum([len(h) // 8 for h in table["hashes"].to_pylist()])
+    bounds = np.concatenate([[0], np.cumsum(kept)])[np.append(0, ends)].tolist()
+    packed = {name: pa.array([values[kept][a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)], pa.binary())
+              for name, values in columns.items()}
+    return pa.table({"part": table["part"], **packed})
+
+
+def _by_hash(hashes: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each different hash, the smallest document that holds it, and whether others hold it too."""
+    order = np.argsort(hashes, kind="stable")
+    hashes, docs = hashes[order], docs[order]
+    first = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1])[:len(hashes)])
+    if not len(first):
+        return hashes, docs, np.zeros(0, dtype=bool)
+    low = np.minimum.reduceat(docs, first)
+    return hashes[first], low, np.maximum.reduceat(docs, first) > low
 
 
-def anchor_hits(documents: DataFrame, block: int, tasks: int) -> DataFrame:
-    """``doc_id`` and ``hits``: packed hashes of the anchors that the document shares with another."""
-    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_chunks(batches, "text"):
-            words = Words.read(batch.column("text"))
+def _read(table: pa.Table):
+    """``rows, ids, words, hashes`` for slices of a part's texts; ids are those of the rows."""
+    for whole in table.combine_chunks().to_batches():
+        for rows in text_chunks(iter([whole]), "text"):
+            words = Words.read(rows.column("text"))
+            yield rows, rows.column("doc_id").fill_null(LATEST).to_numpy(zero_copy_only=False), words, words.hashes()
+
+
+def anchor_hits(texts: DataFrame, block: int, tasks: int) -> DataFrame:
+    """``part, hits``: packed hashes of the anchors that documents of the part share with others."""
+    def probe(table: pa.Table) -> pa.Table:
+        found, docs, anchors = [], [], []
+        for _, ids, words, hashes in _read(table):
             starts, owner = window_starts(words.bounds, block)
             if len(starts):
-                hashes = window_hashes(words.hashes(), block)[starts]
-                anchor = (starts - words.bounds[owner]) % block == 0
-                task = hashes % np.uint64(tasks)
-                # Half a hash is enough here: a false hit only costs a comparison later.
-                short = (hashes >> np.uint64(32)).astype(np.uint32)
-                yield _packed(task, tasks, hashes=short, docs=_ids(batch)[owner], anchors=anchor)
+                found.append(window_hashes(hashes, block)[starts])
+                docs.append(ids[owner])
+                anchors.append(found[-1][(starts - words.bounds[owner]) % block == 0])
+        hashes, _, several = _by_hash(_all(found, np.uint64), _all(docs, np.int64))
+        anchor = np.isin(hashes, _all(anchors, np.uint64))
+        return _packed(table["part"][0].as_py(), tasks, hashes, marks=anchor + np.uint8(2) * several)
 
     def match(table: pa.Table) -> pa.Table:
-        hashes, docs = _joined(table, "hashes", np.uint32), _joined(table, "docs", np.int64)
-        near = np.isin(hashes, np.unique(hashes[_joined(table, "anchors", np.bool_)]))
-        hashes, docs = hashes[near], docs[near]
-        order = np.lexsort([docs, hashes])
-        hashes, docs = hashes[order], docs[order]
-        same = hashes[1:] == hashes[:-1]
-        new = np.append(True, ~same | (docs[1:] != docs[:-1]))[:len(hashes)]
-        hashes, docs = hashes[new], docs[new]
+        hashes, marks = _joined(table, "hashes", np.uint64), _joined(table, "marks", np.uint8)
         _, which, holders = np.unique(hashes, return_inverse=True, return_counts=True)
-        shared = holders[which] > 1
-        return pa.table({"doc_id": docs[shared], "hit": hashes[shared].astype(np.int64)})
+        anchor, several = np.zeros(len(holders), dtype=bool), holders > 1
+        anchor[which[marks % 2 == 1]] = True
+        several[which[marks > 1]] = True
+        return _split(table, (anchor & several)[which], hits=hashes)
 
-    packed = documents.mapInArrow(probe, "task long, hashes binary, docs binary, anchors binary")
-    return packed.groupBy("task").applyInArrow(match, "doc_id long, hit long").groupBy("doc_id").agg(F.collect_list("hit").alias("hits"))
+    return (texts.groupBy("part").applyInArrow(probe, "task long, part long, hashes binary, marks binary")
+            .groupBy("task").applyInArrow(match, "part long, hits binary").where(F.octet_length("hits") > 0))
 
 
-def repeated_runs(documents: DataFrame, hits: DataFrame, window: int, block: int, tasks: int) -> DataFrame:
-    """``doc_id, starts, ends``: maximal runs of words that documents with smaller ids hold."""
-    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hit_only = (batch.filter(batch.column("hits").is_valid()) for batch in batches)
-        for batch in text_chunks(hit_only, "text"):
-            words = Words.read(batch.column("text"))
-            hashes = words.hashes()
+def earliest_holders(texts: DataFrame, hits: DataFrame, window: int, block: int, tasks: int) -> DataFrame:
+    """``part, windows, docs``: packed hashes of repeated windows and the smallest ids that hold them."""
+    def extend(table: pa.Table, hits: pa.Table) -> pa.Table:
+        anchors = np.unique(_joined(hits, "hits", np.uint64))
+        found, docs = [], []
+        for _, ids, words, hashes in _read(table) if len(anchors) else ():
             starts, owner = window_starts(words.bounds, window)
-            if not len(starts):
-                continue
-            anchors = np.unique(batch.column("hits").flatten().to_numpy()).astype(np.uint32)
-            hit = np.isin((window_hashes(hashes, block) >> np.uint64(32)).astype(np.uint32), anchors)
-            before = np.concatenate([[0], np.cumsum(hit)])
-            near = before[starts + window - block + 1] > before[starts]
-            starts, owner = starts[near], owner[near]
             if len(starts):
-                full = window_hashes(hashes, window)[starts]
-                yield _packed(full % np.uint64(tasks), tasks, hashes=full, docs=_ids(batch)[owner],
-                              places=(starts - words.bounds[owner]).astype(np.int32))
+                before = np.concatenate([[0], np.cumsum(np.isin(window_hashes(hashes, block), anchors))])
+                near = before[starts + window - block + 1] > before[starts]
+                found.append(window_hashes(hashes, window)[starts[near]])
+                docs.append(ids[owner[near]])
+        hashes, low, several = _by_hash(_all(found, np.uint64), _all(docs, np.int64))
+        part = table["part"][0].as_py() if len(table) else 0
+        return _packed(part, tasks, hashes, docs=low, several=several)
 
     def compare(table: pa.Table) -> pa.Table:
         hashes, docs = _joined(table, "hashes", np.uint64), _joined(table, "docs", np.int64)
-        order = np.argsort(hashes, kind="stable")
-        first = np.flatnonzero(np.append(True, np.diff(hashes[order]) != 0))
-        earliest = np.empty(len(docs), dtype=np.int64)
-        earliest[order] = np.repeat(np.minimum.reduceat(docs[order], first), np.diff(np.append(first, len(order))))
-        later = docs > earliest
-        docs, places = docs[later], _joined(table, "places", np.int32)[later]
-        return pa.Table.from_batches([_packed(np.abs(docs) % tasks, tasks, docs=docs, places=places)])
-
-    def merge(table: pa.Table) -> pa.Table:
-        docs, places = _joined(table, "docs", np.int64), _joined(table, "places", np.int32)
-        order = np.lexsort([places, docs])
-        docs, places = docs[order], places[order]
-        # Windows that overlap or touch form one run.
-        new = np.append(True, (docs[1:] != docs[:-1]) | (places[1:] > places[:-1] + window))
-        last = np.append(new[1:], True)
-        return pa.table({"doc_id": docs[new], "start": places[new].astype(np.int64), "end": places[last].astype(np.int64) + window})
-
-    # The same left join as the one that ends the job, so that Spark shuffles the texts once.
-    near = documents.join(hits, "doc_id", "left").select("doc_id", "text", "hits")
-    return (near.mapInArrow(extend, "task long, hashes binary, docs binary, places binary")
-            .groupBy("task").applyInArrow(compare, "task long, docs binary, places binary")
-            .groupBy("task").applyInArrow(merge, "doc_id long, start long, end long")
-            .groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends")))
+        _, which = np.unique(hashes, return_inverse=True)
+        earliest = np.full(which.max() + 1, LATEST)
+        np.minimum.at(earliest, which, docs)
+        return _split(table, (earliest[which] < docs) | _joined(table, "several", np.bool_), windows=hashes, docs=earliest[which])
+
+    return (texts.groupBy("part").cogroup(hits.groupBy("part")).applyInArrow(extend, "task long, part long, hashes binary, docs binary, several binary")
+            .groupBy("task").applyInArrow(compare, "part long, windows binary, docs binary").where(F.octet_length("windows") > 0))
+
+
+def _all(arrays: list[np.ndarray], dtype: type) -> np.ndarray:
+    return np.concatenate(arrays) if arrays else np.zeros(0, dtype=dtype)
 
 
 def kept_text(words: Words, removed: np.ndarray) -> list[bytes]:
@@ -146,29 +154,36 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW_WORDS) -> DataFram
     A word goes if it lies in a run of ``window`` words that also starts in a document with a
     smaller ``doc_id``; runs are judged on the texts as given.  Repeats within one document
     stay.  Null text has no words.  ``doc_id`` is an integer; rows that repeat one count as parts
-    of one document, and each loses the words at the places found for any of them.
+    of one document, and those without one as the latest document.
     """
     texts = documents.select(F.col("doc_id").cast("long"), "text")
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    tasks, block = max(1, -(-size // TASK_BYTES)), window // 2
-    runs = repeated_runs(texts, cut_lineage(anchor_hits(texts, block, tasks)), window, block, tasks)
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_chunks(batches, "text"):
-            words = Words.read(batch.column("text"))
+    tasks, parts, block = max(1, -(-size // TASK_BYTES)), max(1, -(-size // PART_BYTES)), window // 2
+    texts = texts.select(F.pmod(F.xxhash64("doc_id"), F.lit(parts)).alias("part"), "doc_id", "text")
+    holders = earliest_holders(texts, anchor_hits(texts, block, tasks), window, block, tasks)
+
+    def cut(table: pa.Table, holders: pa.Table) -> pa.Table:
+        known, earliest = _joined(holders, "windows", np.uint64), _joined(holders, "docs", np.int64)
+        order = np.argsort(known)
+        known, earliest = known[order], earliest[order]
+        done = []
+        for rows, ids, words, hashes in _read(table):
             depth = np.zeros(len(words.starts) + 1, dtype=np.int64)
-            for name, sign in (("starts", 1), ("ends", -1)):
-                places = batch.column(name)
-                owner = np.repeat(np.arange(len(places)), places.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
-                np.add.at(depth, np.minimum(places.flatten().to_numpy() + words.bounds[owner], words.bounds[owner + 1]), sign)
+            starts, owner = window_starts(words.bounds, window)
+            if len(known) and len(starts):
+                full = window_hashes(hashes, window)[starts]
+                place = np.minimum(np.searchsorted(known, full), len(known) - 1)
+                starts = starts[(known[place] == full) & (earliest[place] < ids[owner])]
+                depth[starts] += 1
+                depth[starts + window] -= 1
             removed = np.cumsum(depth[:-1]) > 0
             counts = np.concatenate([[0], np.cumsum(removed)])[words.bounds]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(kept_text(words, removed), pa.binary()), pa.array(words.counts), pa.array(np.diff(counts))],
-                ["doc_id", "text", "n_words", "n_removed"])
+            done.append(pa.RecordBatch.from_arrays(
+                [rows.column("doc_id"), pa.array(kept_text(words, removed), pa.binary()), pa.array(words.counts), pa.array(np.diff(counts))], schema))
+        return pa.Table.from_batches(done, schema)
 
-    return (texts.join(runs, "doc_id", "left").select("doc_id", "text", "starts", "ends")
-            .mapInArrow(cut, "doc_id long, text binary, n_words long, n_removed long")
+    schema = pa.schema([("doc_id", pa.int64()), ("text", pa.binary()), ("n_words", pa.int64()), ("n_removed", pa.int64())])
+    return (texts.groupBy("part").cogroup(holders.groupBy("part")).applyInArrow(cut, "doc_id long, text binary, n_words long, n_removed long")
             .withColumn("text", F.col("text").cast("string")))
 
 

@@ -70,7 +70,10 @@ def test_bands_reach_the_recall():
     assert 1 - (1 - 0.8 ** rows) ** bands >= 0.999 and bands * rows <= 160
 
 
-def test_removed_repeats_equal_brute_force(documents, nothing):
+@pytest.mark.parametrize("part_bytes", [substring_dedup.PART_BYTES, 3000])
+def test_removed_repeats_equal_brute_force(documents, nothing, monkeypatch, part_bytes):
+    monkeypatch.setattr(substring_dedup, "PART_BYTES", part_bytes)
+    monkeypatch.setattr(substring_dedup, "TASK_BYTES", part_bytes)
     words = {i: WORD.findall(text or "") for i, text, *_ in ROWS}
     first = {}
     for i in sorted(words):
@@ -85,6 +88,19 @@ def test_removed_repeats_equal_brute_force(documents, nothing):
     assert substring_dedup.remove_repeats(nothing).count() == 0
 
 
+def test_a_passage_in_every_document_costs_each_part_one_entry(spark):
+    passage = " ".join(f"w{i}" for i in range(60))
+    sent = []
+    for copies in (30, 600):
+        rows = [(i, f"own{i} {passage}") for i in range(copies)] + [(None, passage)]
+        texts = spark.createDataFrame(rows, "doc_id long, text string").withColumn("part", F.coalesce(F.col("doc_id") % 3, F.lit(0)))
+        hits = substring_dedup.anchor_hits(texts, 25, 1)
+        sent.append(hits.agg(F.sum(F.octet_length("hits"))).first()[0])
+        found = {r["doc_id"]: r["n_removed"] for r in substring_dedup.remove_repeats(texts.drop("part")).collect()}
+        assert found == {None: 60, 0: 0} | {i: 60 for i in range(1, copies)}
+    assert sent[0] == sent[1] > 0
+
+
 def test_word_tokenizer_equals_the_library():
     tokenizer = WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     texts = [None, "", "It's  we'll 123abc!! %%%", "ΑΣ Σ İ ǅ ﬁ é ́x", "a\x1cb \x00 \x7f", "<|endoftext|>x 日本 🎉🎉", "½ Ⅷ ...,", "the cat the cat"]
