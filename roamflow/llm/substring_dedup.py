@@ -16,6 +16,8 @@ holds so costs a few bytes for each part instead of for each document.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -31,98 +33,124 @@ TASK_BYTES = 12_000_000
 LATEST = np.iinfo(np.int64).max
 
 
-def _packed(part: int, tasks: int, hashes: np.ndarray, **columns: np.ndarray) -> pa.Table:
-    """One row for each task that compares some of ``hashes``, with its share of them as bytes."""
-    keys = (hashes % np.uint64(tasks)).astype(np.int64)
-    order = np.argsort(keys, kind="stable")
-    found, first = np.unique(keys[order], return_index=True)
-    bounds = [*first.tolist(), len(order)]
-    columns = {"hashes": hashes, **columns}
-    packed = {name: pa.array([values[order[a:b]].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)], pa.binary())
-              for name, values in columns.items()}
-    return pa.table({"task": pa.array(found), "part": pa.array(np.full(len(found), part)), **packed})
+def _packed(part: int, tasks: int, ordered: np.ndarray, **columns: np.ndarray) -> pa.Table:
+    """One row for each task that compares some of the ``ordered`` hashes, with their columns as bytes."""
+    keys = ((ordered >> np.uint64(32)) * np.uint64(tasks) >> np.uint64(32)).astype(np.int64)
+    found, first = np.unique(keys, return_index=True)
+    return pa.table({"task": found, "part": np.full(len(found), part), **_cut([*first.tolist(), len(keys)], columns)})
+
+
+def _cut(bounds: list[int], columns: dict[str, np.ndarray]) -> dict[str, pa.Array]:
+    return {name: pa.array([values[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)], pa.binary())
+            for name, values in columns.items()}
 
 
 def _joined(table: pa.Table, column: str, dtype: type) -> np.ndarray:
     return np.frombuffer(b"".join(table[column].to_pylist()), dtype=dtype)
 
 
-def _split(table: pa.Table, kept: np.ndarray, **columns: np.ndarray) -> pa.Table:
-    """The ``kept`` elements of each column, packed again by the rows of ``table`` they came from."""
-    ends = np.cumsum([len(h) // 8 for h in table["hashes"].to_pylist()])
-    bounds = np.concatenate([[0], np.cumsum(kept)])[np.append(0, ends)].tolist()
-    packed = {name: pa.array([values[kept][a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)], pa.binary())
-              for name, values in columns.items()}
-    return pa.table({"part": table["part"], **packed})
+def _answers(table: pa.Table, hashes: str, size: int, chosen: np.ndarray, **columns: np.ndarray) -> pa.Table:
+    """For each row of ``table``, columns of those of its ``hashes`` (of ``size`` bytes) that are ``chosen``."""
+    ends = np.cumsum([len(h) // size for h in table[hashes].to_pylist()])
+    return pa.table({"part": table["part"], **_cut([0, *np.searchsorted(chosen, ends).tolist()], columns)})
+
+
+def _found(values: np.ndarray, known: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which ``values`` are in the sorted ``known``, and where; both are numbers of ``bits`` bits."""
+    if not len(known):
+        return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
+    shift = known.dtype.type(bits - 20)
+    filled = np.zeros(1 << 20, dtype=bool)
+    filled[known >> shift] = True
+    maybe = np.flatnonzero(filled[values >> shift])
+    places = np.minimum(np.searchsorted(known, values[maybe]), len(known) - 1)
+    same = known[places] == values[maybe]
+    return maybe[same], places[same]
+
+
+def _group_starts(ordered: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])[:len(ordered)])
 
 
 def _by_hash(hashes: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each different hash, the smallest document that holds it, and whether others hold it too."""
-    order = np.argsort(hashes, kind="stable")
+    order = np.argsort(hashes)
     hashes, docs = hashes[order], docs[order]
-    first = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1])[:len(hashes)])
+    first = _group_starts(hashes)
     if not len(first):
         return hashes, docs, np.zeros(0, dtype=bool)
     low = np.minimum.reduceat(docs, first)
     return hashes[first], low, np.maximum.reduceat(docs, first) > low
 
 
-def _read(table: pa.Table):
-    """``rows, ids, words, hashes`` for slices of a part's texts; ids are those of the rows."""
-    for whole in table.combine_chunks().to_batches():
-        for rows in text_chunks(iter([whole]), "text"):
-            words = Words.read(rows.column("text"))
-            yield rows, rows.column("doc_id").fill_null(LATEST).to_numpy(zero_copy_only=False), words, words.hashes()
+def _read(table: pa.Table) -> Iterator[tuple[pa.RecordBatch, np.ndarray, Words, np.ndarray]]:
+    """Slices of a part's rows with their ids, words and word hashes."""
+    for rows in text_chunks(table.to_batches(), "text"):
+        words = Words.read(rows.column("text"))
+        yield rows, rows.column("doc_id").fill_null(LATEST).to_numpy(zero_copy_only=False), words, words.hashes()
+
+
+def _short(hashes: np.ndarray) -> np.ndarray:
+    """The 30 bits of a hash that tell anchors apart; a false hit only costs a comparison later."""
+    return hashes.astype(np.uint32) >> np.uint32(2)
 
 
 def anchor_hits(texts: DataFrame, block: int, tasks: int) -> DataFrame:
-    """``part, hits``: packed hashes of the anchors that documents of the part share with others."""
+    """``part, hits``: packed short hashes of the anchors of the part that occur more than once."""
+    anchor, repeated = np.uint64(1), np.uint64(2)
+
     def probe(table: pa.Table) -> pa.Table:
-        found, docs, anchors = [], [], []
-        for _, ids, words, hashes in _read(table):
+        found = []
+        for _, _, words, hashes in _read(table):
             starts, owner = window_starts(words.bounds, block)
             if len(starts):
-                found.append(window_hashes(hashes, block)[starts])
-                docs.append(ids[owner])
-                anchors.append(found[-1][(starts - words.bounds[owner]) % block == 0])
-        hashes, _, several = _by_hash(_all(found, np.uint64), _all(docs, np.int64))
-        anchor = np.isin(hashes, _all(anchors, np.uint64))
-        return _packed(table["part"][0].as_py(), tasks, hashes, marks=anchor + np.uint8(2) * several)
+                marked = window_hashes(hashes, block)[starts] & ~(anchor | repeated)
+                marked[(starts - words.bounds[owner]) % block == 0] |= anchor
+                found.append(marked)
+        # Of equal hashes the anchors come last.
+        marked = np.sort(_all(found, np.uint64))
+        first = _group_starts(marked & ~anchor)
+        last = np.append(first[1:], len(marked))[:len(first)] - 1
+        marked = marked[last] | np.where(last > first, repeated, np.uint64(0))
+        return _packed(table["part"][0].as_py(), tasks, marked, marks=marked.astype(np.uint32))
 
     def match(table: pa.Table) -> pa.Table:
-        hashes, marks = _joined(table, "hashes", np.uint64), _joined(table, "marks", np.uint8)
-        _, which, holders = np.unique(hashes, return_inverse=True, return_counts=True)
-        anchor, several = np.zeros(len(holders), dtype=bool), holders > 1
-        anchor[which[marks % 2 == 1]] = True
-        several[which[marks > 1]] = True
-        return _split(table, (anchor & several)[which], hits=hashes)
-
-    return (texts.groupBy("part").applyInArrow(probe, "task long, part long, hashes binary, marks binary")
+        marks = _joined(table, "marks", np.uint32)
+        ordered = np.sort(marks)
+        first = _group_starts(ordered >> np.uint32(2))
+        seen = np.bitwise_or.reduceat(ordered, first)
+        hit = (seen & 1 > 0) & ((seen & 2 > 0) | (np.diff(np.append(first, len(ordered))) > 1))
+        chosen, _ = _found(marks >> np.uint32(2), ordered[first[hit]] >> np.uint32(2), 30)
+        return _answers(table, "marks", 4, chosen, hits=marks[chosen] >> np.uint32(2))
+
+    return (texts.groupBy("part").applyInArrow(probe, "task long, part long, marks binary")
             .groupBy("task").applyInArrow(match, "part long, hits binary").where(F.octet_length("hits") > 0))
 
 
 def earliest_holders(texts: DataFrame, hits: DataFrame, window: int, block: int, tasks: int) -> DataFrame:
     """``part, windows, docs``: packed hashes of repeated windows and the smallest ids that hold them."""
     def extend(table: pa.Table, hits: pa.Table) -> pa.Table:
-        anchors = np.unique(_joined(hits, "hits", np.uint64))
+        anchors = np.unique(_joined(hits, "hits", np.uint32))
         found, docs = [], []
         for _, ids, words, hashes in _read(table) if len(anchors) else ():
             starts, owner = window_starts(words.bounds, window)
             if len(starts):
-                before = np.concatenate([[0], np.cumsum(np.isin(window_hashes(hashes, block), anchors))])
+                blocks = _short(window_hashes(hashes, block))
+                before = np.zeros(len(blocks) + 1, dtype=np.int64)
+                before[_found(blocks, anchors, 30)[0] + 1] = 1
+                before = np.cumsum(before)
                 near = before[starts + window - block + 1] > before[starts]
                 found.append(window_hashes(hashes, window)[starts[near]])
                 docs.append(ids[owner[near]])
         hashes, low, several = _by_hash(_all(found, np.uint64), _all(docs, np.int64))
-        part = table["part"][0].as_py() if len(table) else 0
-        return _packed(part, tasks, hashes, docs=low, several=several)
+        return _packed(table["part"][0].as_py() if len(table) else 0, tasks, hashes, hashes=hashes, docs=low, several=several)
 
     def compare(table: pa.Table) -> pa.Table:
         hashes, docs = _joined(table, "hashes", np.uint64), _joined(table, "docs", np.int64)
-        _, which = np.unique(hashes, return_inverse=True)
-        earliest = np.full(which.max() + 1, LATEST)
-        np.minimum.at(earliest, which, docs)
-        return _split(table, (earliest[which] < docs) | _joined(table, "several", np.bool_), windows=hashes, docs=earliest[which])
+        known, low, _ = _by_hash(hashes, docs)
+        earliest = low[np.searchsorted(known, hashes)]
+        chosen = np.flatnonzero((earliest < docs) | _joined(table, "several", np.bool_))
+        return _answers(table, "hashes", 8, chosen, windows=hashes[chosen], docs=earliest[chosen])
 
     return (texts.groupBy("part").cogroup(hits.groupBy("part")).applyInArrow(extend, "task long, part long, hashes binary, docs binary, several binary")
             .groupBy("task").applyInArrow(compare, "part long, windows binary, docs binary").where(F.octet_length("windows") > 0))
@@ -170,10 +198,9 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW_WORDS) -> DataFram
         for rows, ids, words, hashes in _read(table):
             depth = np.zeros(len(words.starts) + 1, dtype=np.int64)
             starts, owner = window_starts(words.bounds, window)
-            if len(known) and len(starts):
-                full = window_hashes(hashes, window)[starts]
-                place = np.minimum(np.searchsorted(known, full), len(known) - 1)
-                starts = starts[(known[place] == full) & (earliest[place] < ids[owner])]
+            if len(starts):
+                at, places = _found(window_hashes(hashes, window)[starts], known, 64)
+                starts = starts[at[earliest[places] < ids[owner[at]]]]
                 depth[starts] += 1
                 depth[starts + window] -= 1
             removed = np.cumsum(depth[:-1]) > 0
