@@ -103,9 +103,10 @@ def cells_moving_together(readings: DataFrame, partners: int = PARTNERS, common_
         lists = table["series"].combine_chunks()
         flat = lists.flatten()
         hour, row = flat.field("hour").to_numpy(), lists.value_parent_indices().to_numpy()
-        first = hour.min()
-        matrix = np.full((len(cells), hour.max() - first + 1), np.nan)
-        matrix[row, hour - first] = flat.field("value").to_numpy()
+        # Only hours with a value take a column: one wrong date would otherwise add decades of them.
+        seen, column = np.unique(hour, return_inverse=True)
+        matrix = np.full((len(cells), len(seen)), np.nan)
+        matrix[row, column] = flat.field("value").to_numpy()
         low, high = own == table["low"][0].as_py(), own == table["high"][0].as_py()
         found, common = correlations(matrix[low], matrix[high], common_hours)
         found[cells[low][:, None] == cells[high]] = np.nan

@@ -46,6 +46,7 @@ def test_partners_equal_brute_force(spark, monkeypatch, block):
     values = {cell: {hour: rng.randint(1, 9) for hour in range(60) if rng.random() < 0.7} for cell in range(12)}
     values[12] = {hour: 3 * value for hour, value in values[4].items()}
     values[13] = dict.fromkeys(range(60), 5)
+    values[0][5_000_000] = 3  # a wrong date, centuries away
     want = {}
     for cell, own in values.items():
         found = []
