@@ -74,6 +74,8 @@ def test_each_content_is_kept_as_often_as_one_file_holds_it(spark, scratch):
     apart = {r["row_no"]: r["original"] for r in spark.read.parquet(f"{scratch}/redelivered").collect()}
     assert apart == {3: 0, 4: 2, 7: 0, 8: 2}
     assert clean_observations(raw).count() == 10
+    # Only lines that another file may hold too are compared in full.
+    assert {r["row_no"] for r in history.shared_lines(raw).collect()} == set(range(9))
 
 
 def test_countries_equal_brute_force(spark):
