@@ -4,15 +4,16 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roamflow.operators.calendar_flags import with_calendar_flags
 from roamflow.operators.filters import filter_positive
 from roamflow.operators.joins import prepare_weather
+from roamflow.operators.union import union_all
 from roamflow.plans.observations import CLEAN_OBSERVATIONS_SQL
 from roamflow.plans.parishes import country_names, parish_daily_flow
+from roamflow.session import scratch_path
 
 # Share of the readings, in percent, that has to name countries together.
 TOGETHER_PERCENT = 5
@@ -86,17 +87,41 @@ def least_squares(causes: np.ndarray, values: np.ndarray) -> list[float | None]:
 def countries_seen_together(readings: DataFrame, percent: int = TOGETHER_PERCENT) -> DataFrame:
     """Sets of two or more countries that at least ``percent`` in 100 readings name together.
 
-    Only readings that name a country count.  Frequent sets are grown from shared prefixes, so
-    combinations that no reading holds are never tried.
+    Only readings that name a country count.  Equal lists are counted once for all, and never
+    spread over their readings again.  Sets grow by one country at a time, and only those that are
+    frequent grow further, so combinations that no reading holds are never tried.
     """
+    spark = readings.sparkSession
+
+    def kept(rows: DataFrame) -> DataFrame:
+        path = scratch_path(spark, "country-sets")
+        rows.write.parquet(path)
+        return spark.read.schema(rows.schema).parquet(path)
+
     lists = filter_positive(readings).where("Top_10_Countries IS NOT NULL").groupBy("Top_10_Countries").agg(F.count("*").alias("n"))
-    named = lists.select(country_names("Top_10_Countries").alias("items"), "n").where(F.size("items") > 0)
+    named = kept(lists.select(country_names("Top_10_Countries").alias("items"), "n").where(F.size("items") > 0))
     total = named.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    baskets = named.select("items", F.explode(F.sequence(F.lit(1).cast("long"), "n"))).select("items")
-    # A little below the share, which is then applied exactly.
-    sets = FPGrowth(minSupport=percent / 100 * (1 - 1e-9)).fit(baskets).freqItemsets
-    return (sets.where((F.size("items") > 1) & (F.col("freq") * 100 >= percent * total))
-            .select(F.array_join(F.array_sort("items"), ";").alias("countries"), F.col("freq").alias("readings"), (F.col("freq") / total).alias("share")))
+    frequent = F.col("readings") * 100 >= percent * total
+    single = named.select(F.explode("items").alias("country"), "n").groupBy("country").agg(F.sum("n").alias("readings")).where(frequent)
+    # Few countries can be named by such a share of the readings.
+    often = [row["country"] for row in single.collect()]
+    # ``rest`` has the countries of a list that come after those of the set.
+    grown = (named.groupBy(F.filter("items", lambda country: country.isin(often)).alias("rest")).agg(F.sum("n").alias("n"))
+             .select(F.array().cast("array<string>").alias("set"), "rest", "n"))
+    found = []
+    while True:
+        longer = (grown.select("set", "rest", "n", F.posexplode("rest").alias("place", "country"))
+                  .groupBy(F.concat("set", F.array("country")).alias("set"), F.expr("slice(rest, place + 2, size(rest))").alias("rest"))
+                  .agg(F.sum("n").alias("n")))
+        longer = kept(longer)
+        sets = kept(longer.groupBy("set").agg(F.sum("n").alias("readings")).where(frequent))
+        if sets.isEmpty():
+            break
+        found.append(sets)
+        grown = longer.where(F.size("rest") > 0).join(sets, "set", "left_semi")
+    rows = union_all(found) if found else sets
+    return (rows.where(F.size("set") > 1)
+            .select(F.array_join("set", ";").alias("countries"), "readings", (F.col("readings") / total).alias("share")))
 
 
 # Reference SQL (DuckDB dialect, tables as views under their names).

@@ -94,6 +94,12 @@ def test_countries_equal_brute_force(spark):
     assert attractions.countries_seen_together(_readings(spark, [(1, 1, 2, "Spain"), (1, 1, 0, "Spain;France")])).count() == 0
 
 
+def test_equal_lists_are_not_spread_over_their_readings(spark):
+    # So many readings of one list are only quick to count while they stay one row.
+    readings = _readings(spark, [(1, None, 2, "Spain;France")]).crossJoin(spark.range(20_000_000)).drop("id")
+    assert attractions.countries_seen_together(readings).collect() == [("france;spain", 20_000_000, 1.0)]
+
+
 def test_effects_of_the_weather_are_found_again():
     rng = np.random.default_rng(3)
     causes = np.column_stack([rng.normal(20, 5, 50), rng.exponential(2, 50), rng.integers(0, 2, 50)])
