@@ -22,5 +22,5 @@ def land_extracts(spark: SparkSession, paths: str | Sequence[str], out_path: str
     start from the columnar copy rather than from the text files.
     """
     lines = read_numbered_extracts(spark, paths, encoding=encoding, multi_line=multi_line)
-    write_table(lines, out_path, partition_by="source_file")
+    write_table(lines, out_path, partition_by="source_file", gather=False)
     return spark.read.schema(lines.schema).parquet(out_path).select(*LANDED_COLUMNS)
