@@ -94,15 +94,18 @@ def source_status(spark: SparkSession, audit_path: str) -> DataFrame:
 
 def land_batch(spark: SparkSession, batch: DataFrame, batch_id: int, folders: LoadFolders) -> None:
     """Sort one batch of raw lines into landed, quarantined and waiting lines."""
-    status = source_status(spark, folders.audit)
-    lines = batch.select(*RAW_COLUMNS).persist()
-    try:
-        tagged = lines.join(status, lines["source_file"] == status["_source"], "left")
+    # One row for each audited file.
+    status = F.broadcast(source_status(spark, folders.audit))
+    lines = batch.select(*RAW_COLUMNS)
+    tagged = lines.join(status, lines["source_file"] == status["_source"], "left")
+    # Most batches only have lines of passing files, and are then read in full just once.
+    kinds = {row["_passes"] for row in tagged.select("_passes").distinct().collect()}
+    if True in kinds:
         write_batch(clean_observations(tagged.where("_passes")), folders.landed, batch_id, "source_file")
+    if False in kinds:
         write_batch(tagged.where("NOT _passes").select(*RAW_COLUMNS), folders.quarantine, batch_id)
+    if None in kinds:
         write_batch(tagged.where("_passes IS NULL").select(*RAW_COLUMNS), folders.waiting, batch_id, "source_file")
-    finally:
-        lines.unpersist()
     land_waiting(spark, folders)
 
 
@@ -110,6 +113,8 @@ def land_waiting(spark: SparkSession, folders: LoadFolders) -> None:
     """Land the parked lines whose file passes by now."""
     waiting = _read_or_empty(spark, folders.waiting, f"{RAW_SCHEMA}, batch bigint")
     parts = ["batch", "source_file"]
+    if waiting.isEmpty():
+        return
     landed = landed_rows(spark, folders.landed).select(*parts).distinct()
     passing = source_status(spark, folders.audit).where("_passes")
     # One row for each batch and source that still waits.

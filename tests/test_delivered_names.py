@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from datetime import datetime
 
 import pytest
@@ -9,6 +10,7 @@ import pytest
 from roamflow.plans.export import rows_as_json
 from roamflow.sources.extracts import read_extracts
 from roamflow.sources.headers import read_headers
+from roamflow.sources.tables import RAW_SCHEMA
 from roamflow.streaming.audited import LoadFolders, land_batch, landed_rows
 
 HEADER = "Grid_ID,Datetime,C2,C4,C7,D1"
@@ -50,3 +52,12 @@ def test_replaying_a_batch_that_releases_parked_lines_lands_them_once(spark, scr
     for batch in (1, 1, 2):
         land_batch(spark, lines(), batch, folders)
     assert sorted(r["row_no"] for r in landed_rows(spark, folders.landed).collect()) == [1, 2]
+
+
+def test_a_batch_without_lines_of_failing_files_writes_no_quarantine(spark, scratch):
+    folders = LoadFolders(scratch)
+    audit = "file string, status string, columns array<string>, missing array<string>, error string"
+    spark.createDataFrame([("July2022.csv", "ok", [], [], None)], audit).write.parquet(folders.audit)
+    land_batch(spark, spark.createDataFrame([(1, "July2022", *[None] * 11)], RAW_SCHEMA), 0, folders)
+    assert [r["row_no"] for r in landed_rows(spark, folders.landed).collect()] == [1]
+    assert not os.path.exists(folders.quarantine) and not os.path.exists(folders.waiting)
