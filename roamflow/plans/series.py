@@ -27,13 +27,14 @@ BLOCK_CELLS = 256
 
 
 def hourly_values(readings: DataFrame) -> DataFrame:
-    """The reading that stands for each cell and clock hour, with its ``hour``.
+    """The counts of the reading that stands for each cell and clock hour, with its ``hour``.
 
     It is the first one of the hour in its file, if that has roaming terminals.  Of several files'
     readings the one with the lowest ``row_no`` counts.
     """
-    samples = filter_positive(first_per_cell_hour(readings)).where("Grid_ID IS NOT NULL AND Date_Time IS NOT NULL")
-    timed = samples.withColumn("hour", floor_hour("Date_Time"))
+    counts = readings.select("row_no", "source_file", "Grid_ID", "Date_Time", "Roaming_Terminals", "Enter_Roaming_Terminals")
+    samples = filter_positive(first_per_cell_hour(counts)).where("Grid_ID IS NOT NULL AND Date_Time IS NOT NULL")
+    timed = samples.drop("source_file").withColumn("hour", floor_hour("Date_Time"))
     return first_per_group(timed, [F.col("Grid_ID"), F.col("hour")])
 
 
@@ -93,7 +94,9 @@ def cells_moving_together(readings: DataFrame, partners: int = PARTNERS, common_
     values = hourly_values(readings)
     hours = F.expr("timestampdiff(HOUR, TIMESTAMP_NTZ '1970-01-01 00:00:00', hour)")
     series = values.groupBy("Grid_ID").agg(F.collect_list(F.struct(hours.alias("hour"), F.col("Roaming_Terminals").alias("value"))).alias("series"))
-    blocks = max(1, -(-values.select("Grid_ID").distinct().count() // BLOCK_CELLS))
+    # Every cell with a series is among these, and they are found without sampling the hours first.
+    cells = filter_positive(readings).select("Grid_ID").distinct().count()
+    blocks = max(1, -(-cells // BLOCK_CELLS))
     block = F.pmod(F.xxhash64("Grid_ID"), F.lit(blocks))
     paired = (series.withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
               .select("Grid_ID", "series", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")))

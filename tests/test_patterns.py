@@ -31,6 +31,15 @@ def test_a_spell_crosses_midnight_and_ends_where_an_hour_is_missing(spark):
     assert spells == [(7, DAY + dt.timedelta(hours=119), 3, 10.0, 5.0), (7, DAY + dt.timedelta(hours=123), 1, 4.0, 2.0)]
 
 
+def test_hourly_values_are_found_without_sorting_the_readings(spark, capsys):
+    values = series.hourly_values(_readings(spark, [(7, 1.5, 2), (7, 1.2, 3), (7, 2, 0), (7, 2.5, 4)]))
+    assert [(r["Grid_ID"], r["hour"], r["Roaming_Terminals"], r["row_no"]) for r in values.collect()] == [(7, DAY + dt.timedelta(hours=1), 2.0, 0)]
+    capsys.readouterr()
+    values.explain()
+    plan = capsys.readouterr().out
+    assert "HashAggregate" in plan and "Sort" not in plan
+
+
 def test_missing_hours_repeat_the_last_sample(spark):
     readings = _readings(spark, [(7, 22.5, 4), (7, 25, 6), (8, 1, 1), (9, 1, 1)])
     cells = spark.createDataFrame([(7, "a"), (7, "a"), (8, "b")], "Grid_ID long, zone string")
