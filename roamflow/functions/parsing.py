@@ -58,8 +58,10 @@ def parse_decimal(c: Column | str) -> Column:
 
 
 def _canonical_clock(c: Column) -> Column:
-    """``YYYY-MM-DD HH:MM:SS[.f]`` for text in a clock-time form, else NULL."""
-    return F.when(c.rlike(CLOCK_PATTERN), F.regexp_replace(c, CLOCK_PATTERN, "$1 $2"))
+    """``YYYY-MM-DD[ T]HH:MM:SS[.f]`` without spaces around or offset for text in a clock-time form, else NULL."""
+    # Text of 19 characters has nothing to remove, and casts alike with a space or a T.
+    bare = F.when(F.length(c) == 19, c).otherwise(F.regexp_replace(c, CLOCK_PATTERN, "$1 $2"))
+    return F.when(c.rlike(CLOCK_PATTERN), bare)
 
 
 def parse_clock_time(c: Column | str, fmt: str | None = None) -> Column:

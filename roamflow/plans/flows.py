@@ -47,14 +47,15 @@ def enrich(readings: DataFrame, grid: DataFrame, weather: DataFrame,
 
 def with_metrics(df: DataFrame, ts: str = "Date_Time") -> DataFrame:
     """Append the band rates of the three counts and the country metrics."""
-    countries = distinct_token_count("Top_10_Countries")
-    return df.select(
-        "*",
+    # Selected first, so that the texts are split once for both country columns.
+    counted = df.select("*", distinct_token_count("Top_10_Countries").alias("unique_countries"))
+    return counted.select(
+        *[F.col(f"`{c}`") for c in df.columns],
         band_rate("Roaming_Terminals", ts).alias("Average_Unique_Roaming"),
         band_rate("Remaining_Roaming_Terminals", ts).alias("Average_Remaining_Roaming"),
         band_rate("Enter_Roaming_Terminals", ts).alias("Average_Entries_Roaming"),
-        countries.alias("unique_countries"),
-        band_rate(countries, ts).alias("average_countries"),
+        "unique_countries",
+        band_rate("unique_countries", ts).alias("average_countries"),
     )
 
 

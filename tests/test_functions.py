@@ -107,3 +107,19 @@ def test_union_all_aligns_by_name_and_keeps_duplicates(spark):
     b = spark.createDataFrame([("y", 2, True)], "v string, id long, extra boolean")
     rows = sorted(tuple(r) for r in union_all([a, b]).select("id", "v", "extra").collect())
     assert rows == [(1, "x", None), (1, "x", None), (2, "y", True)]
+
+
+def test_country_texts_are_split_once_for_both_metrics(spark):
+    from roamflow.plans.flows import with_metrics
+    row = (3.0, 2.0, 1.0, "Spain;Italy;Spain", "2022-07-01T10:00:00")
+    readings = spark.createDataFrame([row], "Roaming_Terminals double, Remaining_Roaming_Terminals double, "
+                                            "Enter_Roaming_Terminals double, Top_10_Countries string, time string")
+    metrics = with_metrics(readings.withColumn("Date_Time", F.col("time").cast("timestamp_ntz")).repartition(1))
+    assert metrics._jdf.queryExecution().optimizedPlan().toString().count("array_distinct(") == 1
+    assert metrics.select("unique_countries", "average_countries").first() == (2, 0.5)
+
+
+def test_text_as_long_as_a_clock_time_is_read_only_in_its_form(spark):
+    texts = ["2022-07-01 10:20:30", "2022-07-01T10:20:30", "2022-07-01X10:20:30", "2022-07-01 10:20+01", "2022-02-30 10:20:30"]
+    times = spark.createDataFrame([(t,) for t in texts], "t string").select(parse_clock_time("t").cast("string")).collect()
+    assert [r[0] for r in times] == ["2022-07-01 10:20:30"] * 2 + [None] * 3
